@@ -64,3 +64,14 @@ def filter_active(
     """Keep keys with at least ``min_count`` events, in both tables."""
     keys = active_keys(events, key, min_count)
     return keep_matching(events, keys, key), keep_matching(entities, keys, key)
+
+
+def merge_first_wins(existing: DataFrame, batch: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Keyed merge where a stored row is never overwritten.
+
+    New keys of ``batch`` (their first row by ``order_by``) are inserted; keys
+    already in ``existing`` are left unchanged. Merging the same batch again
+    changes nothing.
+    """
+    fresh = keep_first(batch, [key], order_by).join(existing.select(key), key, "left_anti")
+    return existing.unionByName(fresh.select(*existing.columns))

@@ -86,11 +86,12 @@ def neighbor_stats(
     half_width: float = 0.00724,
     count_name: str = "nearby_restaurant_count",
     mean_name: str = "avg_nearby_stars",
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per point: number of neighbours and the mean of their non-null values (3 places).
 
     ``points`` must hold one row per ``id_col``. Points without coordinates
-    have 0 neighbours and a null mean.
+    have 0 neighbours and a null mean. ``carry`` columns are passed through.
     """
     v = F.col(value)
     located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
@@ -125,6 +126,7 @@ def neighbor_stats(
     s = F.coalesce(F.col("__s"), F.lit(0.0)) - own_v + F.coalesce(F.col("__os"), F.lit(0.0))
     return per_point.select(
         F.col(id_col),
+        *[F.col(c) for c in carry],
         n.cast("bigint").alias(count_name),
         F.when(nv > 0, round3(s / nv)).cast("double").alias(mean_name),
     )

@@ -9,6 +9,8 @@ machine-local path of one executor.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +67,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def table_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for job output tables under the shared root."""
-    return "/".join([require_shared_root(spark), "footfall", *parts])
+def dataset_key(data_dir: str) -> str:
+    """A short stable name for an input folder, so outputs of different inputs never mix."""
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def table_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder for the output tables of one input folder, under the shared root."""
+    return "/".join([require_shared_root(spark), "footfall", dataset_key(data_dir), *parts])
