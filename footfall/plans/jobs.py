@@ -20,7 +20,7 @@ from footfall.plans import features as feat
 from footfall.plans import modeling, prep
 from footfall.plans.study import Study
 from footfall.session import table_dir
-from footfall.sources.business import line_kind_counts, parse_business_records
+from footfall.sources.business import kind_counts, parse_business_records
 from footfall.sources.files import replace_table, write_csv
 from footfall.sources.reviews import REVIEW_FEED_COLUMNS
 
@@ -34,7 +34,7 @@ def business_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_business_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return line_kind_counts(Study.of(spark, data_dir).business_lines)
+    return kind_counts(Study.of(spark, data_dir).parsed_lines)
 
 
 def candidate_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def demand_prep_job(spark: SparkSession, data_dir: str, config: StudyConfig = DE
     replace_table(s.daily_review_counts, f"{out}/daily_demand")
     replace_table(s.daily_weather, f"{out}/weather")
     counts = prep_stage_counts(s)
-    lines = line_kind_counts(s.business_lines).select(
+    lines = kind_counts(s.parsed_lines).select(
         F.lit("malformed_business_lines").alias("stage"), F.col("malformed_lines").alias("row_count")
     )
     dups = s.review_stages["in_years"].agg(

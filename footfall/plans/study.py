@@ -1,9 +1,11 @@
 """One study: the raw inputs under a folder, a configuration, and every table derived from them.
 
-All tables are lazy DataFrames built on first use and shared by every report,
-so Spark can reuse identical sub-plans and the models are fitted only once.
-``Study.of`` returns the same study for the same session, folder and
-configuration.
+Tables are built on first use and shared by every report. The tables that
+many reports read (parsed business lines, cleaned reviews, restaurants,
+weather, daily features, weekly roll-up) are stored once in the shared
+checkpoint folder, which cuts their lineage and keeps their partitioning;
+the rest stay lazy. The models are fitted only once. ``Study.of`` returns the
+same study for the same session, folder and configuration.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from footfall.plans import features as feat
 from footfall.plans import modeling, prep, weekly
 from footfall.operators.ordering import first_rows_in_order
 from footfall.sources import tables
-from footfall.sources.business import parse_business_records
+from footfall.session import materialize
+from footfall.sources.business import parse_business_lines, valid_records
 from footfall.sources.weather import parse_weather_lines
 
 _STUDIES: dict = {}
@@ -52,9 +55,14 @@ class Study:
         return tables.weather_lines(self.spark, self.data_dir)
 
     # Businesses -------------------------------------------------------------
+    @cached_property
+    def parsed_lines(self) -> DataFrame:
+        """Every business line with its kind and typed fields, parsed once and stored."""
+        return materialize(parse_business_lines(self.business_lines))
+
     @cached_property
     def business_records(self) -> DataFrame:
-        return parse_business_records(self.business_lines)
+        return valid_records(self.parsed_lines)
 
     @cached_property
     def restaurant_records(self) -> DataFrame:
@@ -78,11 +86,11 @@ class Study:
 
     @cached_property
     def cleaned_reviews(self) -> DataFrame:
-        return self.review_stages["cleaned"]
+        return materialize(self.review_stages["cleaned"])
 
     @cached_property
     def active_restaurants(self) -> DataFrame:
-        return prep.active_restaurants(self.candidate_restaurants, self.cleaned_reviews)
+        return materialize(prep.active_restaurants(self.candidate_restaurants, self.cleaned_reviews))
 
     @cached_property
     def daily_review_counts(self) -> DataFrame:
@@ -99,7 +107,7 @@ class Study:
 
     @cached_property
     def daily_weather(self) -> DataFrame:
-        return self.weather_stages["daily"]
+        return materialize(self.weather_stages["daily"])
 
     # Features ---------------------------------------------------------------
     @cached_property
@@ -112,13 +120,15 @@ class Study:
 
     @cached_property
     def daily_features(self) -> DataFrame:
-        return feat.daily_features(
-            self.daily_review_counts, self.daily_weather, self.active_restaurants, self.competition_stats, self.cfg
+        return materialize(
+            feat.daily_features(
+                self.daily_review_counts, self.daily_weather, self.active_restaurants, self.competition_stats, self.cfg
+            )
         )
 
     @cached_property
     def weekly_rollup(self) -> DataFrame:
-        return weekly.weekly_rollup(self.daily_features)
+        return materialize(weekly.weekly_rollup(self.daily_features))
 
     @cached_property
     def weekly_frame(self) -> DataFrame:

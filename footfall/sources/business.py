@@ -99,21 +99,46 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def parse_business_records(lines: DataFrame, line_col: str = "line", keep=("line_no",)) -> DataFrame:
-    """One typed record per valid line: the ``keep`` columns then the business fields."""
-    classified = classify_lines(lines, line_col).where(F.col("line_kind") == F.lit(VALID))
+def parse_business_lines(lines: DataFrame, line_col: str = "line", keep=("line_no",)) -> DataFrame:
+    """Every line with its ``line_kind`` and typed fields (null unless the line is valid).
+
+    Nothing is filtered here. Filtering this result lazily would let the
+    optimizer push the filter under the parse and repeat the parse inside it,
+    so callers that filter should store this table first (see
+    ``footfall.session.materialize``) or accept the repeated work.
+    """
+    classified = classify_lines(lines, line_col)
     doc = F.col("__doc")
+    valid = F.col("line_kind") == F.lit(VALID)
     return classified.select(
         *[F.col(c) for c in keep],
-        *[typed_field(doc, name, kind).alias(name) for name, kind in BUSINESS_FIELDS],
+        F.col("line_kind"),
+        *[F.when(valid, typed_field(doc, name, kind)).alias(name) for name, kind in BUSINESS_FIELDS],
     )
 
 
-def line_kind_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """One row: valid_lines, blank_lines and malformed_lines."""
+def valid_records(parsed: DataFrame, keep=("line_no",)) -> DataFrame:
+    """The records of valid lines from ``parse_business_lines`` output."""
+    return parsed.where(F.col("line_kind") == F.lit(VALID)).select(
+        *[F.col(c) for c in keep], *[F.col(name) for name, _ in BUSINESS_FIELDS]
+    )
+
+
+def parse_business_records(lines: DataFrame, line_col: str = "line", keep=("line_no",)) -> DataFrame:
+    """One typed record per valid line: the ``keep`` columns then the business fields."""
+    return valid_records(parse_business_lines(lines, line_col, keep), keep)
+
+
+def kind_counts(parsed: DataFrame) -> DataFrame:
+    """One row of valid, blank and malformed line counts from classified lines."""
     kind = F.col("line_kind")
-    return classify_lines(lines.select(line_col), line_col).agg(
+    return parsed.agg(
         F.count_if(kind == F.lit(VALID)).alias("valid_lines"),
         F.count_if(kind == F.lit(BLANK)).alias("blank_lines"),
         F.count_if(kind == F.lit(MALFORMED)).alias("malformed_lines"),
     )
+
+
+def line_kind_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """One row: valid_lines, blank_lines and malformed_lines."""
+    return kind_counts(classify_lines(lines.select(line_col), line_col))
