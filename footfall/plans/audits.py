@@ -75,9 +75,15 @@ def business_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review ids delivered more than once, with their distinct versions and first position."""
+    """Review ids delivered more than once, with their distinct versions and first position.
+
+    A version is a row ignoring ``file_pos``. Rows are compared by the SHA-256
+    digest of their canonical JSON form, computed map-side, so the shuffle
+    carries 32 bytes per row instead of the review text.
+    """
     feed = Study.of(spark, data_dir).review_feed.where(F.col("review_id").isNotNull())
-    version = F.struct(*[c for c in REVIEW_FEED_COLUMNS if c not in ("file_pos",)])
+    fields = F.struct(*[c for c in REVIEW_FEED_COLUMNS if c not in ("file_pos",)])
+    version = F.sha2(F.to_json(fields, {"ignoreNullFields": "false"}), 256)
     return (
         feed.groupBy("review_id")
         .agg(
