@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.calendar import label_values
 from footfall.functions.flags import CUISINE_COLUMNS
+from footfall.operators.cleaning import filter_category
 from footfall.operators.ordering import top_k
 from footfall.operators.quality import describe, null_profile
 from footfall.plans import modeling
@@ -45,8 +46,9 @@ def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_localities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city and state pairs with the most restaurant records."""
-    recs = Study.of(spark, data_dir).restaurant_records
+    """The city and state pairs with the most restaurant records (a business on two lines counts twice)."""
+    s = Study.of(spark, data_dir)
+    recs = filter_category(s.business_records, s.cfg.category)
     counts = (
         recs.where(F.col("city").isNotNull() & F.col("state").isNotNull())
         .groupBy("city", "state")
