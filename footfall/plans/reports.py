@@ -241,3 +241,77 @@ def top_importance_features(spark: SparkSession, data_dir: str) -> DataFrame:
         for m in ("forest", "boosted")
     ]
     return parts[0].unionByName(parts[1])
+
+
+# Further demand analyses ------------------------------------------------------------------
+
+TOP_REVIEWERS = 20
+
+# Bands of nearby competitors: (label, lowest count, highest count or None).
+COMPETITION_BANDS = (("none", 0, 0), ("1-2", 1, 2), ("3-5", 3, 5), ("6-10", 6, 10), ("11+", 11, None))
+
+
+def reviewer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviewers with the most cleaned reviews, their share, and how many restaurants they cover.
+
+    Review counts stand in for demand, so a few very prolific reviewers can
+    dominate a restaurant's count; this report shows how concentrated the
+    signal is.
+    """
+    r = Study.of(spark, data_dir).cleaned_reviews
+    per = r.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("cleaned_reviews"),
+        F.count_distinct("business_id").alias("restaurants"),
+        F.count_distinct("date").alias("active_days"),
+    )
+    top = top_k(per, TOP_REVIEWERS, [F.desc("cleaned_reviews"), F.col("user_id")])
+    total = r.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    return top.select(
+        "rank", "user_id", "cleaned_reviews",
+        (F.col("cleaned_reviews") / F.lit(total)).cast("double").alias("share"),
+        "restaurants", "active_days",
+    )
+
+
+def restaurant_test_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant and model: test weeks, mean actual and predicted counts, and mean absolute error."""
+    scored = Study.of(spark, data_dir).model_run.all_scored()
+    e = F.abs(F.col("predicted") - F.col("actual"))
+    return scored.groupBy("model", "business_id").agg(
+        F.count(F.lit(1)).alias("test_weeks"),
+        F.avg("actual").alias("mean_actual"),
+        F.avg("predicted").alias("mean_predicted"),
+        F.avg(e).alias("mae"),
+    )
+
+
+def competition_band(count_col: str = "nearby_restaurant_count"):
+    c = F.col(count_col)
+    expr = None
+    for label, lo, hi in COMPETITION_BANDS:
+        cond = (c >= lo) if hi is None else c.between(lo, hi)
+        expr = (F.when if expr is None else expr.when)(cond, F.lit(label))
+    return expr
+
+
+def competition_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly demand by band of nearby competitors, over all weekly rows before the complete-case drop."""
+    w = Study.of(spark, data_dir).weekly_rollup
+    banded = w.where(F.col("nearby_restaurant_count").isNotNull()).withColumn("band", competition_band())
+    order = {label: i for i, (label, _, _) in enumerate(COMPETITION_BANDS, start=1)}
+    band_order = None
+    for label, i in order.items():
+        band_order = (F.when if band_order is None else band_order.when)(F.col("band") == F.lit(label), F.lit(i))
+    return (
+        banded.groupBy("band")
+        .agg(
+            F.count_distinct("business_id").alias("restaurants"),
+            F.count(F.lit(1)).alias("weekly_rows"),
+            F.sum("weekly_review_count").cast("bigint").alias("total_reviews"),
+            F.avg("avg_nearby_stars").alias("mean_nearby_stars"),
+        )
+        .select(
+            band_order.cast("int").alias("band_order"), "band", "restaurants", "weekly_rows", "total_reviews",
+            _mean_col("total_reviews", "weekly_rows", "mean_weekly_review_count"), "mean_nearby_stars",
+        )
+    )
