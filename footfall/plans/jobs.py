@@ -21,7 +21,7 @@ from footfall.plans import modeling, prep
 from footfall.plans.study import Study
 from footfall.session import table_dir
 from footfall.sources.business import kind_counts, parse_business_records
-from footfall.sources.files import replace_table, write_csv
+from footfall.sources.files import new_version, publish_table, read_published, write_csv
 from footfall.sources.reviews import REVIEW_FEED_COLUMNS
 
 PREFIX_ROWS = 600_000
@@ -126,8 +126,6 @@ def all_restaurant_neighbor_stats(spark: SparkSession, data_dir: str, config: St
 
 # Jobs that write tables -----------------------------------------------------------
 
-def _read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
 
 
 def prep_stage_counts(s: Study) -> DataFrame:
@@ -153,17 +151,20 @@ def prep_stage_counts(s: Study) -> DataFrame:
 
 
 def demand_prep_job(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
-    """Stage one: write restaurants, reviews, daily_demand and weather; return the daily demand.
+    """Stage one: publish restaurants, reviews, daily_demand and weather; return the daily demand.
 
-    Also writes ``prep_report`` (rows per stage, malformed business lines and
-    duplicate reviews removed). Every table is replaced, never appended to.
+    Also publishes ``prep_report`` (rows per stage, malformed business lines
+    and duplicate reviews removed). Each run publishes a new version of every
+    table; readers see the latest, so a re-run replaces the tables without
+    appending to or deleting earlier output.
     """
     s = Study.of(spark, data_dir, config)
     out = table_dir(spark, data_dir, "prep")
-    replace_table(s.active_restaurants, f"{out}/restaurants")
-    replace_table(s.cleaned_reviews, f"{out}/reviews")
-    replace_table(s.daily_review_counts, f"{out}/daily_demand")
-    replace_table(s.daily_weather, f"{out}/weather")
+    version = new_version()
+    publish_table(s.active_restaurants, f"{out}/restaurants", version)
+    publish_table(s.cleaned_reviews, f"{out}/reviews", version)
+    publish_table(s.daily_review_counts, f"{out}/daily_demand", version)
+    publish_table(s.daily_weather, f"{out}/weather", version)
     counts = prep_stage_counts(s)
     lines = kind_counts(s.parsed_lines).select(
         F.lit("malformed_business_lines").alias("stage"), F.col("malformed_lines").alias("row_count")
@@ -171,8 +172,8 @@ def demand_prep_job(spark: SparkSession, data_dir: str, config: StudyConfig = DE
     dups = s.review_stages["in_years"].agg(
         (F.count(F.lit(1)) - F.count_distinct("review_id")).alias("row_count")
     ).select(F.lit("duplicate_reviews_removed").alias("stage"), "row_count")
-    replace_table(counts.unionByName(lines).unionByName(dups), f"{out}/prep_report")
-    return _read_back(spark, f"{out}/daily_demand")
+    publish_table(counts.unionByName(lines).unionByName(dups), f"{out}/prep_report", version)
+    return read_published(spark, f"{out}/daily_demand", version)
 
 
 def feature_sanity(s: Study) -> DataFrame:
@@ -202,24 +203,25 @@ def feature_sanity(s: Study) -> DataFrame:
 
 
 def daily_features_job(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
-    """Stage two: write calendar, competition and features (plus a CSV export); return the features."""
+    """Stage two: publish calendar, competition and features (plus a CSV export); return the features."""
     s = Study.of(spark, data_dir, config)
     out = table_dir(spark, data_dir, "features")
-    replace_table(s.observed_calendar, f"{out}/calendar")
-    replace_table(s.competition_stats, f"{out}/competition")
-    replace_table(s.daily_features, f"{out}/features")
-    written = _read_back(spark, f"{out}/features")
-    write_csv(written, f"{out}/features_csv")
-    replace_table(feature_sanity(s), f"{out}/feature_sanity")
+    version = new_version()
+    publish_table(s.observed_calendar, f"{out}/calendar", version)
+    publish_table(s.competition_stats, f"{out}/competition", version)
+    publish_table(s.daily_features, f"{out}/features", version)
+    written = read_published(spark, f"{out}/features", version)
+    write_csv(written, f"{out}/features_csv/{version}")
+    publish_table(feature_sanity(s), f"{out}/feature_sanity", version)
     return written
 
 
 def weekly_frame_job(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
-    """Stage three, first half: the complete weekly rows, written and read back."""
+    """Stage three, first half: the complete weekly rows, published and read back."""
     s = Study.of(spark, data_dir, config)
     out = table_dir(spark, data_dir, "weekly")
-    replace_table(s.weekly_frame, f"{out}/weekly_frame")
-    return _read_back(spark, f"{out}/weekly_frame")
+    version = publish_table(s.weekly_frame, f"{out}/weekly_frame")
+    return read_published(spark, f"{out}/weekly_frame", version)
 
 
 def model_comparison_job(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
@@ -270,8 +272,8 @@ def merge_business_batches(
 
     Batches are line_no ranges cut at approximate quantiles. Each merge
     inserts business ids not yet stored (their smallest line_no row) and
-    leaves stored ones unchanged; the table after batch ``i`` is written to its
-    own folder, so replaying a batch re-creates the same version.
+    leaves stored ones unchanged. The table after each batch is published as a
+    new version of ``out_dir``; merging a batch again inserts nothing.
     """
     probs = [i / batches for i in range(1, batches)]
     cuts = sorted(set(lines.approxQuantile("line_no", probs, 0.001))) if batches > 1 else []
@@ -288,9 +290,8 @@ def merge_business_batches(
             part = part.where(F.col("line_no") <= F.lit(hi))
         batch = prep.candidate_restaurants(parse_business_records(part), config).select(*columns)
         merged = merge_first_wins(table, batch, "business_id", ["line_no"])
-        path = f"{out_dir}/v{i:04d}"
-        replace_table(merged, path)
-        table = spark.read.parquet(path)
+        version = publish_table(merged, out_dir)
+        table = read_published(spark, out_dir, version)
     return table.select(*columns)
 
 

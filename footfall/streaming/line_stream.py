@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from footfall.session import table_dir
 from footfall.sources.business import BLANK, MALFORMED, VALID, classify_lines
-from footfall.streaming.sources import file_stream, run_to_completion
+from footfall.streaming.sources import file_stream, read_batches, run_to_completion, write_batch
 
 LINES_GLOB = "business_lines*.parquet"
+TOTALS_SCHEMA = "valid_lines bigint, blank_lines bigint, malformed_lines bigint"
 
 
 def stream_line_kinds(spark: SparkSession, folder: str, out_dir: str, max_files: int = 1) -> DataFrame:
-    """Running totals of line kinds; the sink always holds the latest totals."""
+    """Running totals of line kinds; each micro-batch appends a snapshot and the latest one is returned."""
     lines = file_stream(spark, folder, LINES_GLOB, max_files).select("line_no", "line")
     kind = F.col("line_kind")
     totals = classify_lines(lines).agg(
@@ -23,10 +24,12 @@ def stream_line_kinds(spark: SparkSession, folder: str, out_dir: str, max_files:
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/totals")
+        write_batch(batch, f"{out_dir}/totals", batch_id)
 
     run_to_completion(totals.writeStream.foreachBatch(write).outputMode("complete"), f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/totals")
+    snapshots = read_batches(spark, f"{out_dir}/totals", TOTALS_SCHEMA)
+    last = snapshots.agg(F.max("batch_id").alias("b")).first()["b"]
+    return snapshots.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
 def streaming_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

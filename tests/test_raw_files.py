@@ -3,7 +3,7 @@
 import pytest
 
 from footfall.sources.business import parse_business_records
-from footfall.sources.files import read_csv, replace_table, write_csv
+from footfall.sources.files import publish_table, published_versions, read_csv, read_published, write_csv
 from footfall.sources.raw_files import read_jsonl, read_line_table, read_numbered_lines
 from footfall.sources.weather import parse_weather_lines
 from tests.fixtures import WEATHER_HEADER
@@ -43,6 +43,8 @@ def test_csv_round_trip(spark, scratch_dir):
     back = sorted(tuple(r) for r in read_csv(spark, f"{scratch_dir}/out_csv", "k string, v string, d double").collect())
     # Quotes and surrounding spaces survive; an empty string reads back as null.
     assert back == [("a", ' quoted "x" ', 1.5), ("b", None, None)]
-    replace_table(df, f"{scratch_dir}/t")
-    replace_table(df, f"{scratch_dir}/t")
-    assert spark.read.parquet(f"{scratch_dir}/t").count() == 2
+    first = publish_table(df, f"{scratch_dir}/t")
+    second = publish_table(df.limit(1), f"{scratch_dir}/t")
+    assert published_versions(spark, f"{scratch_dir}/t") == [first, second]
+    assert read_published(spark, f"{scratch_dir}/t").count() == 1
+    assert read_published(spark, f"{scratch_dir}/t", first).count() == 2
