@@ -31,7 +31,7 @@ def _c(col: Column | str) -> Column:
 
 def to_day(col: Column | str, fmt: str = REVIEW_TIME_FORMAT) -> Column:
     """Calendar date of a local timestamp text; raises on text that does not parse."""
-    return F.to_date(F.to_timestamp(_c(col), F.lit(fmt)))
+    return F.to_date(F.to_timestamp(_c(col), fmt))
 
 
 def try_to_day(col: Column | str, fmt: str = REVIEW_TIME_FORMAT) -> Column:

@@ -123,5 +123,8 @@ def review_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review business ids that match no parsed business record, with their review rows."""
     s = Study.of(spark, data_dir)
     known = s.business_records.where(F.col("business_id").isNotNull()).select("business_id").distinct()
-    orphans = find_orphans(s.review_feed.select("business_id"), known, "business_id")
-    return orphans.groupBy("business_id").agg(F.count(F.lit(1)).alias("review_rows"))
+    # Count first (reduced map-side, one row per business id), then match.
+    per_id = s.review_feed.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("review_rows")
+    )
+    return find_orphans(per_id, known, "business_id")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT, StudyConfig
+from footfall.functions.calendar import to_day, year_window
 from footfall.operators.cleaning import keep_first, merge_first_wins
 from footfall.operators.ordering import first_rows_in_order
 from footfall.operators.quality import count_where, date_range, row_counts
@@ -128,26 +129,57 @@ def all_restaurant_neighbor_stats(spark: SparkSession, data_dir: str, config: St
 
 
 
+def _stack_counts(wide: DataFrame, names: list[str]) -> DataFrame:
+    """One-row wide counts to (stage, row_count) rows."""
+    return wide.unpivot([], names, "stage", "row_count").select("stage", F.col("row_count").cast("bigint"))
+
+
 def prep_stage_counts(s: Study) -> DataFrame:
+    """Rows after each stage of the first job, one pass per input where the stages share one."""
     r = s.review_stages
-    return row_counts(
+    lines = s.parsed_lines.agg(
+        F.count(F.lit(1)).alias("business_lines_read"),
+        F.count_if(F.col("line_kind") == F.lit("valid")).alias("business_records"),
+    )
+    # The matched reviews are scanned once for the next three stages: rows,
+    # complete rows, and complete rows inside the year window.
+    complete = F.col("review_id").isNotNull() & F.col("business_id").isNotNull() & F.col("date").isNotNull()
+    dated = r["of_candidates"].select(
+        complete.alias("__complete"),
+        F.when(complete, year_window(to_day("date"), s.cfg.first_year, s.cfg.last_year)).alias("__in_years"),
+    )
+    reviews = dated.agg(
+        F.count(F.lit(1)).alias("reviews_of_candidates"),
+        F.count_if(F.col("__complete")).alias("reviews_complete"),
+        F.count_if(F.col("__in_years")).alias("reviews_in_years"),
+    )
+    weather = s.weather_stages["renamed"].agg(
+        F.count(F.lit(1)).alias("weather_rows_read"),
+        F.count_if(
+            F.col("weather_date").isNotNull() & F.col("temp_avg").isNotNull() & F.col("precipitation").isNotNull()
+        ).alias("weather_rows_complete"),
+    )
+    singles = row_counts(
         {
-            "business_lines_read": s.business_lines,
-            "business_records": s.business_records,
             "restaurants_selected": s.candidate_restaurants,
             "reviews_read": s.review_input,
-            "reviews_of_candidates": r["of_candidates"],
-            "reviews_complete": r["complete"],
-            "reviews_in_years": r["in_years"],
             "reviews_deduplicated": r["deduplicated"],
-            "reviews_active": r["cleaned"],
+            "reviews_active": s.cleaned_reviews,
             "restaurants_active": s.active_restaurants,
             "daily_demand_rows": s.daily_review_counts,
-            "weather_rows_read": s.weather_rows,
-            "weather_rows_complete": s.weather_stages["complete"],
             "weather_days": s.daily_weather,
         }
     )
+    parts = [
+        _stack_counts(lines, ["business_lines_read", "business_records"]),
+        _stack_counts(reviews, ["reviews_of_candidates", "reviews_complete", "reviews_in_years"]),
+        _stack_counts(weather, ["weather_rows_read", "weather_rows_complete"]),
+        singles,
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def demand_prep_job(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:

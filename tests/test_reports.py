@@ -54,8 +54,30 @@ def test_split_sizes_and_stage_counts(spark, folder):
     for split, rows in (("train", w[w.year < 2019]), ("test", w[w.year == 2019]), ("neither", w[w.year > 2019])):
         assert sizes[split] == (len(rows), rows["business_id"].nunique())
     stages = {r.stage: r.row_count for r in jobs.prep_stage_counts(Study.of(spark, folder)).collect()}
-    assert stages["reviews_active"] == len(brute.cleaned_reviews(folder))
-    assert stages["restaurants_active"] == len(brute.active_restaurants(folder))
+    feed = brute.read(folder, "review_feed")
+    cand = brute.candidates(folder)
+    matched = feed[feed["business_id"].isin(set(cand["business_id"]))]
+    complete = matched[matched["review_id"].notna() & matched["business_id"].notna() & matched["date"].notna()]
+    in_years = complete[[2013 <= int(d[:4]) <= 2019 for d in complete["date"]]]
+    wx = brute.weather_rows(folder)
+    expected = {
+        "business_lines_read": len(brute.read(folder, "business_lines")),
+        "business_records": len(brute.business_records(folder)),
+        "restaurants_selected": len(cand),
+        "reviews_read": len(feed),
+        "reviews_of_candidates": len(matched),
+        "reviews_complete": len(complete),
+        "reviews_in_years": len(in_years),
+        "reviews_deduplicated": in_years["review_id"].nunique(),
+        "reviews_active": len(brute.cleaned_reviews(folder)),
+        "restaurants_active": len(brute.active_restaurants(folder)),
+        "daily_demand_rows": len(brute.daily_counts(folder)),
+        "weather_rows_read": len(wx),
+        "weather_rows_complete": int((wx["time"].notna() & wx["temperature_2m_mean"].notna()
+                                      & wx["precipitation_sum"].notna()).sum()),
+        "weather_days": len(brute.daily_weather(folder)),
+    }
+    assert stages == expected
 
 
 def test_label_summaries(spark, folder):
