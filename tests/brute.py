@@ -298,3 +298,21 @@ def weekly(feat: pd.DataFrame) -> pd.DataFrame:
     w = pd.DataFrame(rows).sort_values(["business_id", "year", "week"])
     w["prev_week_review_count"] = w.groupby("business_id")["weekly_review_count"].shift(1)
     return w.reset_index(drop=True)
+
+
+def all_locality(folder: str):
+    """Restaurant records of every city (first line per id) and their cleaned daily counts."""
+    rec = business_records(folder)
+    rest = rec[[isinstance(c, str) and "Restaurants" in c for c in rec["categories"]] & rec["business_id"].notna()]
+    first = rest.sort_values("line_no").drop_duplicates("business_id", keep="first")
+    feed = read(folder, "review_feed")
+    r = feed[feed["business_id"].isin(set(rest["business_id"]))]
+    r = r[r["review_id"].notna() & r["business_id"].notna() & r["date"].notna()].copy()
+    r["date"] = [datetime.strptime(t, "%Y-%m-%d %H:%M:%S").date() for t in r["date"]]
+    r = r[[2013 <= d.year <= 2019 for d in r["date"]]]
+    r = r.sort_values("file_pos", kind="stable").drop_duplicates("review_id", keep="first")
+    counts = r["business_id"].value_counts()
+    r = r[r["business_id"].isin(set(counts[counts >= 10].index))]
+    daily = r.groupby(["business_id", "date"]).size().rename("daily_review_count").reset_index()
+    daily = daily.merge(first[["business_id", "city", "state"]], on="business_id", how="left")
+    return first, daily

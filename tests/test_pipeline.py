@@ -96,3 +96,16 @@ def test_weekly_rollup(spark, folder):
     expected = brute.weekly(brute.features(folder))
     assert_same(actual, expected, ["business_id", "year", "week"])
     assert actual["weekly_review_count"].sum() == len(brute.cleaned_reviews(folder))
+
+
+def test_all_locality_daily_demand(spark, folder):
+    _, expected = brute.all_locality(folder)
+    actual = jobs.all_locality_daily_demand(spark, folder).toPandas()
+    assert_same(actual, expected, ["business_id", "date"])
+
+
+def test_all_restaurant_neighbor_stats(spark, folder):
+    first, _ = brute.all_locality(folder)
+    expected = brute.competition(first).merge(first[["business_id", "city", "state"]], on="business_id")
+    actual = jobs.all_restaurant_neighbor_stats(spark, folder).toPandas()
+    assert_same(actual, expected, ["business_id"])
