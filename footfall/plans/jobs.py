@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT, StudyConfig
 from footfall.functions.calendar import to_day, year_window
-from footfall.operators.cleaning import keep_first, merge_first_wins
+from footfall.operators.cleaning import merge_first_wins
 from footfall.operators.ordering import first_rows_in_order
-from footfall.operators.quality import count_where, date_range, row_counts
+from footfall.operators.quality import row_counts
 from footfall.operators.spatial import neighbor_stats
 from footfall.plans import features as feat
-from footfall.plans import modeling, prep
+from footfall.plans import prep
 from footfall.plans.study import Study
 from footfall.session import table_dir
 from footfall.sources.business import kind_counts, parse_business_records
@@ -331,5 +331,3 @@ def restaurant_dimension_merge(spark: SparkSession, data_dir: str, config: Study
     s = Study.of(spark, data_dir, config)
     return merge_business_batches(spark, s.business_lines, table_dir(spark, data_dir, "restaurant_dimension"), config)
 
-
-__all__ = [name for name in dir() if not name.startswith("_")]

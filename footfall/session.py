@@ -39,16 +39,6 @@ def shared_root(spark: SparkSession) -> str | None:
     return current.rstrip("/") if current else None
 
 
-def require_shared_root(spark: SparkSession) -> str:
-    root = shared_root(spark)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; footfall writes its tables and "
-            "checkpoints under that shared folder"
-        )
-    return root
-
-
 def _ensure_checkpoint_dir(spark: SparkSession) -> bool:
     sc = spark.sparkContext
     if sc.getCheckpointDir():
@@ -78,5 +68,10 @@ def dataset_key(data_dir: str) -> str:
 
 
 def table_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A folder for the output tables of one input folder, under the shared root."""
-    return "/".join([require_shared_root(spark), "footfall", dataset_key(data_dir), *parts])
+    """A folder for the output tables of one input folder.
+
+    Under the shared checkpoint folder when one is configured, else under the
+    session's table warehouse (``spark.sql.warehouse.dir``).
+    """
+    root = shared_root(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return "/".join([root, "footfall", dataset_key(data_dir), *parts])
