@@ -9,13 +9,13 @@ with enough remaining reviews stay, in both the review and restaurant tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footfall.config import StudyConfig
 from footfall.functions.calendar import REVIEW_TIME_FORMAT, year_window
 from footfall.operators.cleaning import (
-    active_keys,
+    count_by,
     drop_missing,
     filter_category,
     filter_locality,
@@ -23,6 +23,7 @@ from footfall.operators.cleaning import (
     keep_matching,
 )
 from footfall.operators.panel import daily_counts
+from footfall.operators.skew import spread_semi_join
 from footfall.sources.reviews import REVIEW_COLUMNS
 from footfall.sources.weather import WEATHER_RENAMES
 
@@ -46,44 +47,68 @@ def first_line_per_business(rows: DataFrame) -> DataFrame:
     return keep_first(rows, ["business_id"], ["line_no"])
 
 
-def review_cleaning_stages(feed: DataFrame, candidates: DataFrame, cfg: StudyConfig) -> dict[str, DataFrame]:
+def review_cleaning_stages(
+    feed: DataFrame, candidates: DataFrame, cfg: StudyConfig, date_check: Observation | None = None
+) -> dict[str, DataFrame]:
     """Every intermediate of the review cleaning, keyed by stage name.
 
     Stages: ``of_candidates`` (business match), ``complete`` (null drop),
-    ``dated`` (date cut to a day), ``in_years``, ``deduplicated`` and
-    ``cleaned`` (activity threshold applied).
+    ``dated`` (date cut to a day, null where it does not parse),
+    ``in_years``, ``deduplicated`` and ``cleaned`` (activity threshold
+    applied).
+
+    The business match is a left-semi join, which adaptive execution can
+    split when one restaurant holds a large share of the reviews (or turn
+    into a broadcast join when the candidates are few). With ``date_check``,
+    the ``cleaned`` path counts matched, complete rows whose date does not
+    parse (``unparseable_dates``); the metric node also keeps the year filter
+    above it, so only kept rows are counted. ``assert_dates_parse`` fails the
+    job on a non-zero count after the cleaned table is computed.
     """
-    # Candidate ids, one row each. The first line number rides along so that the
-    # date check below depends on the join and is never pushed under it: a date
-    # that does not parse fails the job only when its row is actually kept.
-    ids = candidates.groupBy("business_id").agg(F.min("line_no").alias("__match"))
-    of_candidates = feed.join(ids, "business_id")
+    of_candidates = keep_matching(feed, candidates, "business_id")
     complete = drop_missing(of_candidates, ["review_id", "business_id", "date"])
     parsed = F.try_to_timestamp(F.col("date"), F.lit(REVIEW_TIME_FORMAT))
-    checked_day = (
-        F.when(F.col("__match").isNull(), F.lit(None).cast("date"))
-        .when(parsed.isNull(), F.raise_error(F.concat(F.lit("review date does not parse: "), F.col("date"))).cast("date"))
-        .otherwise(F.to_date(parsed))
-    )
-    dated = complete.withColumn("date", checked_day)
-    in_years = dated.where(year_window("date", cfg.first_year, cfg.last_year))
     keep = ["review_id", "business_id", "user_id", "stars", "date", "useful", "funny", "cool", "file_pos"]
-    deduplicated = keep_first(in_years.select(*keep), ["review_id"], ["file_pos"])
-    active = keep_matching(deduplicated, active_keys(deduplicated, "business_id", cfg.min_reviews), "business_id")
-    cleaned = active.select(
-        "review_id", "business_id", "user_id", F.col("stars").cast("int").alias("stars"),
-        "date", "useful", "funny", "cool",
-    ).select(*REVIEW_COLUMNS)
+
+    def dated_of(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("date", F.to_date(parsed))
+
+    def after_years(dated: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        in_years = dated.where(year_window("date", cfg.first_year, cfg.last_year))
+        deduplicated = keep_first(in_years.select(*keep), ["review_id"], ["file_pos"])
+        # Reviews per business, reduced map-side; the activity filter then
+        # salts the few restaurants that hold a large share of the reviews.
+        per_business = count_by(deduplicated, "business_id", "__n")
+        active_ids = per_business.where(F.col("__n") >= cfg.min_reviews)
+        active = spread_semi_join(deduplicated, active_ids, "business_id", per_business, "__n", "review_id")
+        cleaned = active.select(
+            "review_id", "business_id", "user_id", F.col("stars").cast("int").alias("stars"),
+            "date", "useful", "funny", "cool",
+        ).select(*REVIEW_COLUMNS)
+        return in_years, deduplicated, cleaned
+
+    dated = dated_of(complete)
+    in_years, deduplicated, cleaned = after_years(dated)
+    if date_check is not None:
+        checked = complete.observe(date_check, F.count_if(parsed.isNull()).alias("unparseable_dates"))
+        cleaned = after_years(dated_of(checked))[2]
     return {
-        "of_candidates": of_candidates.drop("__match"),
-        "complete": complete.drop("__match"),
-        "dated": dated.drop("__match"),
-        "in_years": in_years.drop("__match"),
+        "of_candidates": of_candidates,
+        "complete": complete,
+        "dated": dated,
+        "in_years": in_years,
         "deduplicated": deduplicated,
         "cleaned": cleaned,
     }
 
 
+def assert_dates_parse(date_check: Observation) -> None:
+    """Fail when a kept review's date text is not a valid timestamp."""
+    bad = date_check.get.get("unparseable_dates", 0)
+    if bad:
+        raise ValueError(f"a kept review date does not parse as {REVIEW_TIME_FORMAT} ({bad} rows)")
+
+
 def active_restaurants(candidates: DataFrame, cleaned_reviews: DataFrame) -> DataFrame:
     """Candidate restaurants that kept enough cleaned reviews, one row per business."""
     kept = keep_matching(candidates, cleaned_reviews.select("business_id").distinct(), "business_id")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT, StudyConfig
@@ -80,13 +80,20 @@ class Study:
             return self.review_feed
         return first_rows_in_order(self.review_feed, "file_pos", self.cfg.review_cap)
 
+    @cached_property
+    def _date_check(self) -> Observation:
+        return Observation("review_dates")
+
     @cached_property
     def review_stages(self) -> dict[str, DataFrame]:
-        return prep.review_cleaning_stages(self.review_input, self.candidate_restaurants, self.cfg)
+        return prep.review_cleaning_stages(self.review_input, self.candidate_restaurants, self.cfg, self._date_check)
 
     @cached_property
     def cleaned_reviews(self) -> DataFrame:
-        return materialize(self.review_stages["cleaned"])
+        """Cleaned reviews, stored; fails when a kept review's date does not parse."""
+        cleaned = materialize(self.review_stages["cleaned"])
+        prep.assert_dates_parse(self._date_check)
+        return cleaned
 
     @cached_property
     def active_restaurants(self) -> DataFrame:

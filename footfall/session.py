@@ -59,7 +59,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     if _ensure_checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 def dataset_key(data_dir: str) -> str:

@@ -205,3 +205,17 @@ def test_first_rows_in_order(spark):
     for n in (1, 101, 102, 1500, 5000):
         got = sorted(r.pos for r in first_rows_in_order(df, "pos", n, buckets=8, exact_rows=50).collect())
         assert got == sorted(pos)[:n]
+
+
+def test_spread_semi_join_balances_hot_key(spark):
+    from footfall.operators.skew import hot_keys, spread_semi_join
+
+    # Made-up rows: key "h" holds half of them.
+    rows = spark.createDataFrame([(f"r{i}", "h" if i % 2 else f"k{i % 40}") for i in range(4000)], "rid string, k string")
+    counts = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    keys = counts.where(F.col("k").isin("h", "k2", "k4", "nope")).select("k")
+    hot = {r.k: r.spread for r in hot_keys(counts, "k", "n", 8).collect()}
+    assert hot == {"h": 4}
+    got = spread_semi_join(rows, keys, "k", counts, "n", "rid", partitions=8)
+    expected = rows.join(keys, "k", "left_semi")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
