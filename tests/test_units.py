@@ -111,6 +111,7 @@ def test_cleaning_boundaries(spark, scratch_dir):
 
 
 def test_unparseable_kept_date_fails(spark, scratch_dir):
+    # Made-up rows; the impossible date on a non-candidate business is corrupted on purpose.
     lines = [business_line("p"), business_line("q", city="Camden")]
     reviews = [review(f"r{i}", "p", "2016-01-01 10:00:00", i) for i in range(10)]
     reviews.append(review("bad-other", "q", "2016-13-45 99:00:00", 50))
@@ -122,6 +123,7 @@ def test_unparseable_kept_date_fails(spark, scratch_dir):
 
 
 def test_unparseable_kept_date_raises(spark, scratch_dir):
+    # Made-up rows; February 30 is corrupted on purpose.
     lines = [business_line("p")]
     reviews = [review(f"r{i}", "p", "2016-01-01 10:00:00", i) for i in range(10)]
     reviews.append(review("bad", "p", "2016-02-30 10:00:00", 50))
