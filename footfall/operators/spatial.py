@@ -8,14 +8,16 @@ hair wider than ``half_width``, so any neighbour lies in one of the nine cells
 around it. Points are joined on the cell key (a hash join), and the exact box
 test is applied to the candidates.
 
-For the aggregate figures, points at identical coordinates are first collapsed
-into one weighted location, so a place shared by many entities costs one join
-row rather than a quadratic number of pairs.
+The pair list (``box_neighbor_pairs``) is inherently as large as its output.
+The per-point figures (``neighbor_stats``) avoid pairs: identical coordinates
+are collapsed into one weighted location, and box totals are running sums
+over latitude strips wholly inside the box, with exact pairwise tests only in
+the two thin edge strips.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.calendar import round3
@@ -77,6 +79,80 @@ def box_neighbor_pairs(
     )
 
 
+def _box_totals(locations: DataFrame, half_width: float, strips_per_box: int) -> DataFrame:
+    """Per location, the sums of ``__n``, ``__s``, ``__nv`` over all locations in its box (itself included).
+
+    Latitude is cut into strips of width ``half_width / strips_per_box``.
+    For a location, the strips that lie wholly inside its latitude range
+    (with a margin far above rounding error) are counted without pairs: the
+    locations of each (strip, longitude cell) block and the location's two
+    longitude bounds are sorted together, and a running sum gives the total
+    between the bounds. Only the two edge strips, partly inside the range,
+    are matched pairwise with the exact box test. The work is linear in the
+    number of locations plus the locations in thin edge strips, rather than
+    quadratic in the density of a cell.
+    """
+    h = float(half_width)
+    w = h / strips_per_box
+    eps = 1e-9
+    cw = _cell_width(h)
+    lat, lon = F.col("__lat"), F.col("__lon")
+    base = locations.withColumn("__s", F.floor(lat / F.lit(w))).withColumn("__x", F.floor(lon / F.lit(cw)))
+    # Points: one event each.
+    points = base.select(
+        F.col("__s").alias("strip"), F.col("__x").alias("cell"), lon.alias("key"), F.lit(1).alias("kind"),
+        F.lit(None).cast("double").alias("qlat"), F.lit(None).cast("double").alias("qlon"),
+        F.col("__n").alias("pn"), F.col("__s_sum").alias("ps"), F.col("__nv").alias("pnv"),
+    )
+    # Strips each location's latitude range touches, classified full or edge.
+    lo_lat, hi_lat = lat - F.lit(h), lat + F.lit(h)
+    strips = base.select(
+        lat.alias("qlat"), lon.alias("qlon"), F.col("__x").alias("qcell"),
+        F.explode(F.sequence(F.floor((lo_lat - F.lit(eps)) / F.lit(w)), F.floor((hi_lat + F.lit(eps)) / F.lit(w)))).alias("strip"),
+    ).withColumn(
+        "full",
+        (F.col("strip") * F.lit(w) - F.lit(eps) >= F.col("qlat") - F.lit(h))
+        & ((F.col("strip") + 1) * F.lit(w) + F.lit(eps) <= F.col("qlat") + F.lit(h)),
+    ).withColumn("cell", F.explode(F.array(F.col("qcell") - 1, F.col("qcell"), F.col("qcell") + 1)))
+    # Full strips: two bound events per (strip, cell).
+    bounds = strips.where(F.col("full")).select(
+        "strip", "cell", "qlat", "qlon",
+        F.explode(F.array(
+            F.struct((F.col("qlon") - F.lit(h)).alias("key"), F.lit(0).alias("kind")),
+            F.struct((F.col("qlon") + F.lit(h)).alias("key"), F.lit(2).alias("kind")),
+        )).alias("__b"),
+    ).select(
+        "strip", "cell", F.col("__b.key").alias("key"), F.col("__b.kind").alias("kind"), "qlat", "qlon",
+        F.lit(0).cast("bigint").alias("pn"), F.lit(0.0).alias("ps"), F.lit(0).cast("bigint").alias("pnv"),
+    )
+    events = points.unionByName(bounds)
+    # Within a block, lower bounds sort before points at the same longitude and
+    # upper bounds after them, so the running sums are exact for inclusive bounds.
+    run = Window.partitionBy("strip", "cell").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    sign = F.when(F.col("kind") == 2, F.lit(1)).otherwise(F.lit(-1))
+    swept = events.select(
+        "kind", "qlat", "qlon",
+        F.sum("pn").over(run).alias("cn"), F.sum("ps").over(run).alias("cs"), F.sum("pnv").over(run).alias("cnv"),
+    ).where(F.col("kind") != 1)
+    inside = swept.groupBy("qlat", "qlon").agg(
+        F.sum(sign * F.col("cn")).alias("tn"), F.sum(sign * F.col("cs")).alias("ts"), F.sum(sign * F.col("cnv")).alias("tnv")
+    )
+    # Edge strips: exact pairwise test against the locations of those blocks.
+    edge = strips.where(~F.col("full")).select("strip", "cell", "qlat", "qlon")
+    cand = base.select(
+        F.col("__s").alias("strip"), F.col("__x").alias("cell"), lat.alias("blat"), lon.alias("blon"),
+        F.col("__n").alias("pn"), F.col("__s_sum").alias("ps"), F.col("__nv").alias("pnv"),
+    )
+    near = _in_box(F.col("qlat"), F.col("qlon"), F.col("blat"), F.col("blon"), h)
+    rim = edge.join(cand, ["strip", "cell"]).where(near).groupBy("qlat", "qlon").agg(
+        F.sum("pn").alias("tn"), F.sum("ps").alias("ts"), F.sum("pnv").alias("tnv")
+    )
+    both = inside.unionByName(rim).groupBy("qlat", "qlon").agg(
+        F.sum("tn").alias("__tn"), F.sum("ts").alias("__ts"), F.sum("tnv").alias("__tnv")
+    )
+    return both.select(F.col("qlat").alias("__lat"), F.col("qlon").alias("__lon"), "__tn", "__ts", "__tnv")
+
+
 def neighbor_stats(
     points: DataFrame,
     id_col: str = "business_id",
@@ -87,43 +163,30 @@ def neighbor_stats(
     count_name: str = "nearby_restaurant_count",
     mean_name: str = "avg_nearby_stars",
     carry: tuple[str, ...] = (),
+    strips_per_box: int = 4,
 ) -> DataFrame:
     """Per point: number of neighbours and the mean of their non-null values (3 places).
 
     ``points`` must hold one row per ``id_col``. Points without coordinates
     have 0 neighbours and a null mean. ``carry`` columns are passed through.
+    Points at identical coordinates are collapsed into one weighted location;
+    each location's box totals (itself included) come from ``_box_totals``,
+    and each point then removes itself.
     """
     v = F.col(value)
     located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    # Collapse identical coordinates into weighted locations.
     locations = located.groupBy(F.col(lat).alias("__lat"), F.col(lon).alias("__lon")).agg(
         F.count(F.lit(1)).alias("__n"),
-        F.sum(v).alias("__s"),
+        F.coalesce(F.sum(v), F.lit(0.0)).alias("__s_sum"),
         F.count(v).alias("__nv"),
     )
-    cells = _with_cells(locations, "__lat", "__lon", half_width)
-    a = _probe(cells.select(F.col("__lat").alias("__alat"), F.col("__lon").alias("__alon"), "__cx", "__cy"))
-    b = cells.select(
-        F.col("__lat").alias("__blat"), F.col("__lon").alias("__blon"), "__n", "__s", "__nv", "__cx", "__cy"
-    )
-    other_location = (F.col("__alat") != F.col("__blat")) | (F.col("__alon") != F.col("__blon"))
-    cond = other_location & _in_box(F.col("__alat"), F.col("__alon"), F.col("__blat"), F.col("__blon"), half_width)
-    around = (
-        a.join(b, ["__cx", "__cy"])
-        .where(cond)
-        .groupBy(F.col("__alat").alias("__lat"), F.col("__alon").alias("__lon"))
-        .agg(F.sum("__n").alias("__on"), F.sum("__s").alias("__os"), F.sum("__nv").alias("__onv"))
-    )
-    here = locations.join(around, ["__lat", "__lon"], "left")
-    per_point = points.join(
-        here, (F.col(lat) == F.col("__lat")) & (F.col(lon) == F.col("__lon")), "left"
-    )
-    zero = F.lit(0)
+    totals = _box_totals(locations, half_width, strips_per_box)
+    per_point = points.join(totals, (F.col(lat) == F.col("__lat")) & (F.col(lon) == F.col("__lon")), "left")
     own_v = F.when(v.isNotNull(), v).otherwise(F.lit(0.0))
     own_nv = F.when(v.isNotNull(), 1).otherwise(0)
-    n = F.coalesce(F.col("__n") - 1 + F.coalesce(F.col("__on"), zero), zero)
-    nv = F.coalesce(F.col("__nv") - own_nv + F.coalesce(F.col("__onv"), zero), zero)
-    s = F.coalesce(F.col("__s"), F.lit(0.0)) - own_v + F.coalesce(F.col("__os"), F.lit(0.0))
+    n = F.coalesce(F.col("__tn") - 1, F.lit(0))
+    nv = F.coalesce(F.col("__tnv") - own_nv, F.lit(0))
+    s = F.coalesce(F.col("__ts") - own_v, F.lit(0.0))
     return per_point.select(
         F.col(id_col),
         *[F.col(c) for c in carry],

@@ -221,3 +221,32 @@ def test_spread_semi_join_balances_hot_key(spark):
     got = spread_semi_join(rows, keys, "k", counts, "n", "rid", partitions=8)
     expected = rows.join(keys, "k", "left_semi")
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_neighbor_stats_dense_against_brute_force(spark):
+    import random
+
+    from tests import brute
+
+    # Made-up dense points: a lattice spaced exactly half a box apart (so many
+    # pairs sit exactly on the box edge), random points, co-located copies and
+    # missing ratings.
+    rng = random.Random(3)
+    rows = []
+    for i in range(12):
+        for j in range(12):
+            rows.append((f"g{i}-{j}", round(39.95 + i * 0.00362, 5), round(-75.16 + j * 0.00362, 5), 0.5 * rng.randint(2, 10)))
+    for k in range(150):
+        rows.append((f"r{k}", 39.95 + rng.random() * 0.04, -75.16 + rng.random() * 0.04,
+                     None if k % 7 == 0 else 0.5 * rng.randint(2, 10)))
+    for k in range(20):
+        rows.append((f"c{k}", 39.96, -75.15, 3.0))
+    rows.append(("none", None, -75.15, 4.0))
+    df = spark.createDataFrame(rows, "business_id string, latitude double, longitude double, stars double")
+    got = {r.business_id: (r.nearby_restaurant_count, r.avg_nearby_stars) for r in neighbor_stats(df).collect()}
+    expected = brute.competition(df.toPandas())
+    for r in expected.itertuples():
+        exp_mean = None if r.avg_nearby_stars is None or r.avg_nearby_stars != r.avg_nearby_stars else r.avg_nearby_stars
+        assert got[r.business_id] == (r.nearby_restaurant_count, exp_mean), r.business_id
+    plan = neighbor_stats(df)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
