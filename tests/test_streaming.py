@@ -74,3 +74,27 @@ def test_line_kinds_stream(spark, data_root):
     batch = jobs.malformed_business_lines(spark, folder).first().asDict()
     assert streamed == batch
     assert sum(batch.values()) == spark.read.parquet(f"{folder}/business_lines.parquet").count()
+
+
+def test_weekly_counts_drop_late_reviews(spark, scratch_dir):
+    from footfall.streaming.review_stream import stream_weekly_counts
+
+    # Made-up deliveries: a review within the allowed delay and a repeat in the
+    # second file, and one far behind the watermark in the third. Spark drops
+    # late rows against the previous micro-batch's watermark, so the late one
+    # arrives two batches after the newest dates.
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    first = [review(f"a{i}", "p", f"2016-06-{10 + i} 12:00:00", i) for i in range(10)]
+    second = [review("ok", "p", "2016-06-01 12:00:00", 21), review("a0", "p", "2016-06-10 12:00:00", 22)]
+    third = [review("late", "p", "2016-01-04 12:00:00", 30)]
+    _write_feed(f"{landing}/review_feed_000.parquet", first)
+    _write_feed(f"{landing}/review_feed_001.parquet", second)
+    _write_feed(f"{landing}/review_feed_002.parquet", third)
+    write_inputs(scratch_dir, [business_line("p")], first + second + third)
+    cands = jobs.candidate_restaurants(spark, scratch_dir)
+    weeks = {(str(r.week_start), str(r.week_end)): r.review_count
+             for r in stream_weekly_counts(spark, landing, cands, f"{scratch_dir}/wk", "30 days").collect()}
+    # Weeks run Monday to Sunday; the repeated a0 counts once.
+    assert weeks == {("2016-06-06", "2016-06-12"): 3, ("2016-06-13", "2016-06-19"): 7,
+                     ("2016-05-30", "2016-06-05"): 1}
