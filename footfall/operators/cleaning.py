@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.skew import spread_semi_join
+
 
 def filter_category(df: DataFrame, tag: str, col: str = "categories") -> DataFrame:
     """Rows whose tag text contains ``tag`` exactly (case-sensitive); null fails."""
@@ -59,11 +61,21 @@ def active_keys(events: DataFrame, key: str, min_count: int) -> DataFrame:
 
 
 def filter_active(
-    events: DataFrame, entities: DataFrame, key: str, min_count: int
+    events: DataFrame, entities: DataFrame, key: str, min_count: int, spread_by: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Keep keys with at least ``min_count`` events, in both tables."""
-    keys = active_keys(events, key, min_count)
-    return keep_matching(events, keys, key), keep_matching(entities, keys, key)
+    """Keep keys with at least ``min_count`` events, in both tables.
+
+    With ``spread_by`` (a column of ``events`` with many distinct values),
+    keys holding a large share of the events are salted on it, so the filter
+    stays balanced when one key dominates.
+    """
+    counts = count_by(events, key, "__n")
+    keys = counts.where(F.col("__n") >= min_count).select(key)
+    if spread_by:
+        kept = spread_semi_join(events, keys, key, counts, "__n", spread_by)
+    else:
+        kept = keep_matching(events, keys, key)
+    return kept, keep_matching(entities, keys, key)
 
 
 def merge_first_wins(existing: DataFrame, batch: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:

@@ -250,3 +250,17 @@ def test_neighbor_stats_dense_against_brute_force(spark):
         assert got[r.business_id] == (r.nearby_restaurant_count, exp_mean), r.business_id
     plan = neighbor_stats(df)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_filter_active_with_and_without_spread(spark):
+    from footfall.operators.cleaning import filter_active
+
+    # Made-up events: key "h" dominates, "few" stays under the threshold.
+    ev = spark.createDataFrame([(f"e{i}", "h" if i % 3 else f"k{i % 5}") for i in range(300)] + [("x", "few")],
+                               "eid string, k string")
+    ent = spark.createDataFrame([("h",), ("k0",), ("few",), ("none",)], "k string")
+    plain = filter_active(ev, ent, "k", 10)
+    spread = filter_active(ev, ent, "k", 10, spread_by="eid")
+    assert sorted(tuple(r) for r in plain[0].collect()) == sorted(tuple(r) for r in spread[0].collect())
+    assert sorted(r.k for r in plain[1].collect()) == ["h", "k0"] == sorted(r.k for r in spread[1].collect())
+    assert plain[0].where("k = 'few'").count() == 0
