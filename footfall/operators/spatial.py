@@ -79,7 +79,58 @@ def box_neighbor_pairs(
     )
 
 
-def _box_totals(locations: DataFrame, half_width: float, strips_per_box: int) -> DataFrame:
+def _running_sums(events: DataFrame, block: list[str], block_rows: int, pieces: int = 1024) -> DataFrame:
+    """Running sums of ``pn``, ``ps``, ``pnv`` in (``key``, ``kind``) order within each block.
+
+    Returned as ``cn``, ``cs``, ``cnv`` on every event. A block with more than
+    ``block_rows`` events is cut into up to ``pieces`` sorted sub-ranges at
+    approximate quantiles of ``key``; each sub-range is summed in its own task
+    and offset by the totals of the sub-ranges before it, so no task sorts a
+    whole dense block. Whether any block is dense is checked first (one small
+    aggregate); without one, each block is summed in a single sorted pass.
+    """
+    sizes = events.groupBy(*block).agg(F.count(F.lit(1)).alias("__m"))
+    dense = sizes.where(F.col("__m") > block_rows).select(*block)
+    if dense.limit(1).count() == 0:
+        # No dense block: one sorted pass per block.
+        run = Window.partitionBy(*block).orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
+        return events.select(
+            *block, "key", "kind", "qlat", "qlon",
+            F.sum("pn").over(run).alias("cn"), F.sum("ps").over(run).alias("cs"), F.sum("pnv").over(run).alias("cnv"),
+        )
+    probs = [i / pieces for i in range(1, pieces)]
+    cuts = (
+        events.join(dense, block, "left_semi")
+        .groupBy(*block)
+        .agg(F.percentile_approx("key", probs, 10 * pieces).alias("__cuts"))
+    )
+    # Equal keys always share a sub-range, so ties keep their (key, kind) order.
+    tagged = events.join(cuts, block, "left").withColumn(
+        "__sub", F.coalesce(F.size(F.filter("__cuts", lambda c: c < F.col("key"))), F.lit(0))
+    ).drop("__cuts")
+    part = [*block, "__sub"]
+    run = Window.partitionBy(*part).orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    within = tagged.select(
+        *part, "key", "kind", "qlat", "qlon",
+        F.sum("pn").over(run).alias("rn"), F.sum("ps").over(run).alias("rs"), F.sum("pnv").over(run).alias("rnv"),
+    )
+    earlier = Window.partitionBy(*block).orderBy("__sub").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy(*part).agg(F.sum("pn").alias("tn"), F.sum("ps").alias("ts"), F.sum("pnv").alias("tnv"))
+    offsets = totals.select(
+        *part,
+        F.coalesce(F.sum("tn").over(earlier), F.lit(0)).alias("on"),
+        F.coalesce(F.sum("ts").over(earlier), F.lit(0.0)).alias("os"),
+        F.coalesce(F.sum("tnv").over(earlier), F.lit(0)).alias("onv"),
+    )
+    return within.join(offsets, part).select(
+        *block, "key", "kind", "qlat", "qlon",
+        (F.col("rn") + F.col("on")).alias("cn"),
+        (F.col("rs") + F.col("os")).alias("cs"),
+        (F.col("rnv") + F.col("onv")).alias("cnv"),
+    )
+
+
+def _box_totals(locations: DataFrame, half_width: float, strips_per_box: int, block_rows: int) -> DataFrame:
     """Per location, the sums of ``__n``, ``__s``, ``__nv`` over all locations in its box (itself included).
 
     Latitude is cut into strips of width ``half_width / strips_per_box``.
@@ -126,14 +177,8 @@ def _box_totals(locations: DataFrame, half_width: float, strips_per_box: int) ->
         F.lit(0).cast("bigint").alias("pn"), F.lit(0.0).alias("ps"), F.lit(0).cast("bigint").alias("pnv"),
     )
     events = points.unionByName(bounds)
-    # Within a block, lower bounds sort before points at the same longitude and
-    # upper bounds after them, so the running sums are exact for inclusive bounds.
-    run = Window.partitionBy("strip", "cell").orderBy("key", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    swept = _running_sums(events, ["strip", "cell"], block_rows).where(F.col("kind") != 1)
     sign = F.when(F.col("kind") == 2, F.lit(1)).otherwise(F.lit(-1))
-    swept = events.select(
-        "kind", "qlat", "qlon",
-        F.sum("pn").over(run).alias("cn"), F.sum("ps").over(run).alias("cs"), F.sum("pnv").over(run).alias("cnv"),
-    ).where(F.col("kind") != 1)
     inside = swept.groupBy("qlat", "qlon").agg(
         F.sum(sign * F.col("cn")).alias("tn"), F.sum(sign * F.col("cs")).alias("ts"), F.sum(sign * F.col("cnv")).alias("tnv")
     )
@@ -164,6 +209,7 @@ def neighbor_stats(
     mean_name: str = "avg_nearby_stars",
     carry: tuple[str, ...] = (),
     strips_per_box: int = 4,
+    block_rows: int = 1_000_000,
 ) -> DataFrame:
     """Per point: number of neighbours and the mean of their non-null values (3 places).
 
@@ -171,7 +217,8 @@ def neighbor_stats(
     have 0 neighbours and a null mean. ``carry`` columns are passed through.
     Points at identical coordinates are collapsed into one weighted location;
     each location's box totals (itself included) come from ``_box_totals``,
-    and each point then removes itself.
+    and each point then removes itself. ``block_rows`` bounds the events one
+    task sorts for a single dense block.
     """
     v = F.col(value)
     located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
@@ -180,7 +227,7 @@ def neighbor_stats(
         F.coalesce(F.sum(v), F.lit(0.0)).alias("__s_sum"),
         F.count(v).alias("__nv"),
     )
-    totals = _box_totals(locations, half_width, strips_per_box)
+    totals = _box_totals(locations, half_width, strips_per_box, block_rows)
     per_point = points.join(totals, (F.col(lat) == F.col("__lat")) & (F.col(lon) == F.col("__lon")), "left")
     own_v = F.when(v.isNotNull(), v).otherwise(F.lit(0.0))
     own_nv = F.when(v.isNotNull(), 1).otherwise(0)

@@ -243,11 +243,14 @@ def test_neighbor_stats_dense_against_brute_force(spark):
         rows.append((f"c{k}", 39.96, -75.15, 3.0))
     rows.append(("none", None, -75.15, 4.0))
     df = spark.createDataFrame(rows, "business_id string, latitude double, longitude double, stars double")
-    got = {r.business_id: (r.nearby_restaurant_count, r.avg_nearby_stars) for r in neighbor_stats(df).collect()}
     expected = brute.competition(df.toPandas())
-    for r in expected.itertuples():
-        exp_mean = None if r.avg_nearby_stars is None or r.avg_nearby_stars != r.avg_nearby_stars else r.avg_nearby_stars
-        assert got[r.business_id] == (r.nearby_restaurant_count, exp_mean), r.business_id
+    # Also with tiny blocks, so dense blocks are cut into sorted sub-ranges.
+    for block_rows in (1_000_000, 7):
+        got = {r.business_id: (r.nearby_restaurant_count, r.avg_nearby_stars)
+               for r in neighbor_stats(df, block_rows=block_rows).collect()}
+        for r in expected.itertuples():
+            exp_mean = None if r.avg_nearby_stars != r.avg_nearby_stars else r.avg_nearby_stars
+            assert got[r.business_id] == (r.nearby_restaurant_count, exp_mean), (block_rows, r.business_id)
     plan = neighbor_stats(df)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
