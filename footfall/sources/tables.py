@@ -14,13 +14,27 @@ BUSINESS_LINES = "business_lines"
 REVIEW_FEED = "review_feed"
 WEATHER_LINES = "weather_lines"
 
+# Declared read schemas: a column of another type fails the read instead of
+# flowing through the jobs.
+SCHEMAS = {
+    BUSINESS_LINES: "line_no bigint, line binary",
+    REVIEW_FEED: (
+        "review_id string, user_id string, business_id string, stars double, useful int, funny int, "
+        "cool int, text string, date string, file_pos bigint"
+    ),
+    WEATHER_LINES: "file_name string, line_no int, line string",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def business_lines(spark: SparkSession, data_dir: str) -> DataFrame:

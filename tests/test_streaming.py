@@ -98,3 +98,20 @@ def test_weekly_counts_drop_late_reviews(spark, scratch_dir):
     # Weeks run Monday to Sunday; the repeated a0 counts once.
     assert weeks == {("2016-06-06", "2016-06-12"): 3, ("2016-06-13", "2016-06-19"): 7,
                      ("2016-05-30", "2016-06-05"): 1}
+
+
+def test_upsert_replay_gives_same_table(spark, scratch_dir):
+    from datetime import date
+
+    from footfall.streaming.review_stream import latest_counts, upsert_counts
+
+    path = f"{scratch_dir}/counts"
+    schema = "business_id string, date date, daily_review_count bigint"
+    first = spark.createDataFrame([("p", date(2016, 1, 1), 2), ("q", date(2016, 1, 2), 1)], schema)
+    second = spark.createDataFrame([("p", date(2016, 1, 1), 3), ("p", date(2016, 1, 3), 1)], schema)
+    upsert_counts(spark, path, first, 0)
+    upsert_counts(spark, path, second, 1)
+    once = sorted(tuple(r) for r in latest_counts(spark, path).collect())
+    upsert_counts(spark, path, second, 1)  # replayed after a stop
+    assert sorted(tuple(r) for r in latest_counts(spark, path).collect()) == once
+    assert once == [("p", date(2016, 1, 1), 5), ("p", date(2016, 1, 3), 1), ("q", date(2016, 1, 2), 1)]
