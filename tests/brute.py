@@ -303,7 +303,8 @@ def weekly(feat: pd.DataFrame) -> pd.DataFrame:
 def all_locality(folder: str):
     """Restaurant records of every city (first line per id) and their cleaned daily counts."""
     rec = business_records(folder)
-    rest = rec[[isinstance(c, str) and "Restaurants" in c for c in rec["categories"]] & rec["business_id"].notna()]
+    tagged = pd.Series([isinstance(c, str) and "Restaurants" in c for c in rec["categories"]], index=rec.index)
+    rest = rec[tagged & rec["business_id"].notna()]
     first = rest.sort_values("line_no").drop_duplicates("business_id", keep="first")
     feed = read(folder, "review_feed")
     r = feed[feed["business_id"].isin(set(rest["business_id"]))]
