@@ -13,7 +13,7 @@ LINES_GLOB = "business_lines*.parquet"
 TOTALS_SCHEMA = "valid_lines bigint, blank_lines bigint, malformed_lines bigint"
 
 
-def stream_line_kinds(spark: SparkSession, folder: str, out_dir: str, max_files: int = 1) -> DataFrame:
+def stream_line_kinds(spark: SparkSession, folder: str, out_dir: str, max_files: int = 16) -> DataFrame:
     """Running totals of line kinds; each micro-batch appends a snapshot and the latest one is returned."""
     lines = file_stream(spark, folder, LINES_GLOB, max_files).select("line_no", "line")
     kind = F.col("line_kind")

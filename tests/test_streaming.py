@@ -40,9 +40,9 @@ def test_dedupe_across_batches_and_restart(spark, scratch_dir):
     os.makedirs(landing)
     _write_feed(f"{landing}/review_feed_000.parquet", rows[:12])
     _write_feed(f"{landing}/review_feed_001.parquet", rows[12:25])
-    first = dedupe_reviews(spark, landing, out).count()
+    first = dedupe_reviews(spark, landing, out, max_files=1).count()
     _write_feed(f"{landing}/review_feed_002.parquet", rows[25:])
-    result = dedupe_reviews(spark, landing, out)
+    result = dedupe_reviews(spark, landing, out, max_files=1)
     got = {r.review_id: r.file_pos for r in result.collect()}
     assert first == 25 and result.count() == len(got) == 30
     assert got["r1"] == 2 and got["r2"] == 3
@@ -70,7 +70,7 @@ def _rows(df):
 def test_line_kinds_stream(spark, data_root):
     folder = f"{data_root}/odd"
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    streamed = stream_line_kinds(spark, folder, out).first().asDict()
+    streamed = stream_line_kinds(spark, folder, out, max_files=1).first().asDict()
     batch = jobs.malformed_business_lines(spark, folder).first().asDict()
     assert streamed == batch
     assert sum(batch.values()) == spark.read.parquet(f"{folder}/business_lines.parquet").count()
@@ -94,7 +94,7 @@ def test_weekly_counts_drop_late_reviews(spark, scratch_dir):
     write_inputs(scratch_dir, [business_line("p")], first + second + third)
     cands = jobs.candidate_restaurants(spark, scratch_dir)
     weeks = {(str(r.week_start), str(r.week_end)): r.review_count
-             for r in stream_weekly_counts(spark, landing, cands, f"{scratch_dir}/wk", "30 days").collect()}
+             for r in stream_weekly_counts(spark, landing, cands, f"{scratch_dir}/wk", "30 days", max_files=1).collect()}
     # Weeks run Monday to Sunday; the repeated a0 counts once.
     assert weeks == {("2016-06-06", "2016-06-12"): 3, ("2016-06-13", "2016-06-19"): 7,
                      ("2016-05-30", "2016-06-05"): 1}
