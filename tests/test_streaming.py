@@ -115,3 +115,21 @@ def test_upsert_replay_gives_same_table(spark, scratch_dir):
     upsert_counts(spark, path, second, 1)  # replayed after a stop
     assert sorted(tuple(r) for r in latest_counts(spark, path).collect()) == once
     assert once == [("p", date(2016, 1, 1), 5), ("p", date(2016, 1, 3), 1), ("q", date(2016, 1, 2), 1)]
+
+
+def test_stream_fails_only_on_kept_bad_dates(spark, scratch_dir):
+    import pytest
+
+    # Made-up rows; "2016-02-30" is corrupted on purpose.
+    write_inputs(scratch_dir, [business_line("p"), business_line("q", city="Camden")], [])
+    cands = jobs.candidate_restaurants(spark, scratch_dir)
+    ok_dir, bad_dir = f"{scratch_dir}/ok", f"{scratch_dir}/bad"
+    os.makedirs(ok_dir)
+    os.makedirs(bad_dir)
+    good = [review(f"r{i}", "p", "2016-01-01 10:00:00", i) for i in range(10)]
+    _write_feed(f"{ok_dir}/review_feed_000.parquet", good + [review("x", "q", "2016-02-30 10:00:00", 50)])
+    _write_feed(f"{bad_dir}/review_feed_000.parquet", good + [review("y", "p", "2016-02-30 10:00:00", 50)])
+    cfg = StudyConfig(min_reviews=5)
+    assert stream_daily_counts(spark, ok_dir, cands, cfg, f"{scratch_dir}/o").count() == 1
+    with pytest.raises(Exception, match="does not parse"):
+        stream_daily_counts(spark, bad_dir, cands, cfg, f"{scratch_dir}/b")
