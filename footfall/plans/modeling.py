@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.config import StudyConfig
-from footfall.functions.flags import CUISINE_COLUMNS, flag
+from footfall.functions.encoding import one_hot
+from footfall.functions.flags import CUISINE_COLUMNS
 from footfall.session import materialize
 
 SEASON_LEVELS = ("fall", "spring", "summer", "winter")
@@ -60,8 +61,7 @@ def split_label(year_col: str, test_year: int):
 def model_input_rows(weekly: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Encoded inputs, label and split for every weekly row up to the test year."""
     rows = weekly.where(F.col("year") <= cfg.test_year)
-    dummies = {f"season_{s}": flag(F.col("season") == F.lit(s)) for s in SEASON_LEVELS[1:]}
-    return rows.withColumns(dummies).select(
+    return rows.withColumns(one_hot("season", SEASON_LEVELS)).select(
         "business_id",
         split_label("year", cfg.test_year).alias("split"),
         F.col("weekly_review_count").cast("double").alias("label"),

@@ -267,3 +267,15 @@ def test_filter_active_with_and_without_spread(spark):
     assert sorted(tuple(r) for r in plain[0].collect()) == sorted(tuple(r) for r in spread[0].collect())
     assert sorted(r.k for r in plain[1].collect()) == ["h", "k0"] == sorted(r.k for r in spread[1].collect())
     assert plain[0].where("k = 'few'").count() == 0
+
+
+def test_one_hot(spark):
+    from footfall.functions.encoding import category_levels, one_hot
+
+    df = spark.createDataFrame([("winter",), ("fall",), ("spring",), (None,)], "season string")
+    levels = category_levels(df, "season")
+    assert levels == ["fall", "spring", "winter"]
+    cols = one_hot("season", levels)
+    assert list(cols) == ["season_spring", "season_winter"]
+    got = [tuple(r) for r in df.select(*[c.alias(n) for n, c in cols.items()]).collect()]
+    assert got == [(0, 1), (0, 0), (1, 0), (0, 0)]
