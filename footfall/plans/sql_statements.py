@@ -12,7 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Query name to its SQL text, for every ``.sql`` file of this package."""
     folder = resources.files(__package__)
     out = {}
