@@ -279,3 +279,12 @@ def test_one_hot(spark):
     assert list(cols) == ["season_spring", "season_winter"]
     got = [tuple(r) for r in df.select(*[c.alias(n) for n, c in cols.items()]).collect()]
     assert got == [(0, 1), (0, 0), (1, 0), (0, 0)]
+
+
+def test_first_rows_in_order_with_a_huge_copy_group(spark):
+    # Made-up positions: position 500 is delivered 3,000 times, a third of the rows.
+    pos = [p for p in range(6000) if p % 2 == 0] + [500] * 3000
+    df = spark.createDataFrame([(p, f"row{p}") for p in pos], "pos bigint, v string").repartition(7)
+    for n in (200, 251, 252, 1000, 3250, 3251, 4000):
+        got = sorted(r.pos for r in first_rows_in_order(df, "pos", n, buckets=8, exact_rows=50).collect())
+        assert got == sorted(pos)[:n], n
