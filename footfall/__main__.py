@@ -19,6 +19,7 @@ from footfall.session import RECOMMENDED_CONF
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the named query and print or write its result."""
     parser = argparse.ArgumentParser(prog="python -m footfall", description="Run a footfall query.")
     parser.add_argument("query", nargs="?", help="query name")
     parser.add_argument("data", nargs="?", help="folder holding business_lines, review_feed and weather_lines")

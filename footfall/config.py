@@ -1,6 +1,6 @@
 """Study parameters shared by every job.
 
-The defaults describe the original study: restaurants of Philadelphia, PA,
+The defaults describe one study: restaurants of Philadelphia, PA,
 reviewed in calendar years 2013 to 2019, at least ten cleaned reviews per
 restaurant, a competition box of 0.00724 degrees, and 2019 as the held-out
 year. Every job takes a ``StudyConfig`` so that another city or period is a
@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class StudyConfig:
+    """Locality, period, thresholds and model settings of one study."""
+
     # Business selection: case-sensitive tag, exact city and state.
     category: str = "Restaurants"
     city: str = "Philadelphia"

@@ -50,10 +50,12 @@ def day_name(d: Column | str) -> Column:
 
 
 def is_weekend(d: Column | str) -> Column:
+    """1 on Saturday and Sunday, else 0."""
     return F.dayofweek(_c(d)).isin(1, 7).cast("int")
 
 
 def season(d: Column | str) -> Column:
+    """Meteorological season name of a date (winter, spring, summer, fall)."""
     m = F.month(_c(d))
     expr = None
     for name, months in SEASON_MONTHS.items():
@@ -62,6 +64,7 @@ def season(d: Column | str) -> Column:
 
 
 def is_holiday(d: Column | str, holidays=HOLIDAYS) -> Column:
+    """1 on the fixed holiday dates, else 0."""
     key = F.month(_c(d)) * 100 + F.dayofmonth(_c(d))
     return key.isin(*[m * 100 + day for m, day in holidays]).cast("int")
 
@@ -72,6 +75,7 @@ def iso_year(d: Column | str) -> Column:
 
 
 def iso_week(d: Column | str) -> Column:
+    """ISO-8601 week number of a date."""
     return F.weekofyear(_c(d)).cast("int")
 
 

@@ -51,6 +51,7 @@ def weather_flags(
     heavy: float = HEAVY_PRECIPITATION_INCHES,
     freezing: float = FREEZING_FAHRENHEIT,
 ) -> dict[str, Column]:
+    """Any precipitation, heavy precipitation and freezing flags; a null input gives 0."""
     p, t = _c(precipitation), _c(temp_avg)
     return {
         "has_precipitation": flag(p > F.lit(0.0)),

@@ -21,6 +21,7 @@ def filter_locality(df: DataFrame, city: str, state: str) -> DataFrame:
 
 
 def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:
+    """Rows with a value in every ``subset`` column."""
     return df.na.drop(how="any", subset=list(subset))
 
 

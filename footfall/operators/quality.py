@@ -28,6 +28,7 @@ def duplicate_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def date_range(df: DataFrame, col: str, source: str) -> DataFrame:
+    """One row: ``source`` and the earliest and latest value of ``col`` (null when empty)."""
     return df.agg(F.min(col).alias("first_date"), F.max(col).alias("last_date")).select(
         F.lit(source).alias("source"), "first_date", "last_date"
     )

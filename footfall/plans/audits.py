@@ -31,11 +31,13 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows reaching the keep-first dedupe, distinct review ids among them, and the rows it removes."""
     in_years = Study.of(spark, data_dir).review_stages["in_years"]
     return duplicate_count(in_years, ["review_id"])
 
 
 def source_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest date of the reviews (before and after cleaning), weather and features."""
     s = Study.of(spark, data_dir)
     parts = [
         date_range(s.review_stages["dated"], "date", "reviews_before_year_filter"),
@@ -50,11 +52,13 @@ def source_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls per weather column after the required-field drop, before repeated dates are removed."""
     complete = Study.of(spark, data_dir).weather_stages["complete"]
     return null_profile(complete, WEATHER_COLUMNS)
 
 
 def business_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls per field over all parsed business records (missing or wrong-type fields count)."""
     recs = Study.of(spark, data_dir).business_records
     return null_profile(recs, [name for name, _ in BUSINESS_FIELDS])
 
@@ -112,10 +116,12 @@ def weather_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sanity figures of the feature table as one row."""
     return feature_sanity(Study.of(spark, data_dir))
 
 
 def unparseable_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows whose date text is not a valid timestamp (they would fail the cleaning if kept)."""
     return unparseable_dates(Study.of(spark, data_dir).review_feed)
 
 

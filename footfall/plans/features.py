@@ -52,6 +52,7 @@ def observed_calendar(daily: DataFrame) -> DataFrame:
 
 
 def weather_day_flags(weather: DataFrame) -> DataFrame:
+    """Per weather day: precipitation, mean temperature and the three weather flags."""
     return weather.select("weather_date", "precipitation", "temp_avg").withColumns(weather_flags())
 
 
@@ -61,15 +62,18 @@ def restaurant_cuisine_flags(restaurants: DataFrame) -> DataFrame:
 
 
 def competition_stats(restaurants: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Per active restaurant: nearby competitors in the box and their mean rating."""
     return neighbor_stats(restaurants, half_width=cfg.half_width)
 
 
 def competitor_pairs(restaurants: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Every ordered pair of active restaurants within each other's box, with the neighbour's rating."""
     pairs = box_neighbor_pairs(restaurants, half_width=cfg.half_width)
     return pairs.select("business_id", "neighbor_id", F.col("neighbor_value").alias("neighbor_stars"))
 
 
 def trailing_demand_features(daily: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Daily counts with the previous observation and trailing observation means."""
     return with_trailing_features(daily, sizes=cfg.trailing_sizes).select(*TRAILING_COLUMNS)
 
 
@@ -95,6 +99,7 @@ def study_weather(weather: DataFrame, cfg: StudyConfig) -> DataFrame:
 def daily_features(
     daily: DataFrame, weather: DataFrame, restaurants: DataFrame, competition: DataFrame, cfg: StudyConfig
 ) -> DataFrame:
+    """The daily feature table: one row per restaurant and reviewed day, in the published column order."""
     trailing = with_trailing_features(daily, sizes=cfg.trailing_sizes)
     with_calendar = trailing.withColumns(calendar_columns("date"))
     wx = F.broadcast(study_weather(weather, cfg))

@@ -31,34 +31,42 @@ PREFIX_ROWS = 600_000
 # Sources and cleaned tables ------------------------------------------------------
 
 def business_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed record per valid line of the business export."""
     return Study.of(spark, data_dir).business_records
 
 
 def malformed_business_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of valid, blank and malformed business export lines."""
     return kind_counts(Study.of(spark, data_dir).parsed_lines)
 
 
 def candidate_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurant lines of the configured locality, one row per kept line."""
     return Study.of(spark, data_dir).candidate_restaurants
 
 
 def cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique, dated reviews of active candidate restaurants within the study years."""
     return Study.of(spark, data_dir).cleaned_reviews
 
 
 def active_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate restaurants with enough cleaned reviews, one row per business."""
     return Study.of(spark, data_dir).active_restaurants
 
 
 def weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed weather records read by header name after each file's preamble."""
     return Study.of(spark, data_dir).weather_rows
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One weather row per date, the first in file and line order winning."""
     return Study.of(spark, data_dir).daily_weather
 
 
 def daily_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reviews per active restaurant and day (no zero rows)."""
     return Study.of(spark, data_dir).daily_review_counts
 
 
@@ -71,36 +79,44 @@ def first_reviews_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 # Features -------------------------------------------------------------------------
 
 def observed_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date dimension over the dates that have demand."""
     return Study.of(spark, data_dir).observed_calendar
 
 
 def trailing_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts with the previous observation and trailing 7, 14 and 30 observation means."""
     s = Study.of(spark, data_dir)
     return feat.trailing_demand_features(s.daily_review_counts, s.cfg)
 
 
 def competition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearby competitors and their mean rating per active restaurant."""
     return Study.of(spark, data_dir).competition_stats
 
 
 def box_neighbor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered pairs of active restaurants within each other's competition box."""
     s = Study.of(spark, data_dir)
     return feat.competitor_pairs(s.active_restaurants, s.cfg)
 
 
 def restaurant_cuisine_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cuisine flags per active restaurant, computed once per restaurant."""
     return feat.restaurant_cuisine_flags(Study.of(spark, data_dir).active_restaurants)
 
 
 def weather_day_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day precipitation and freezing flags."""
     return feat.weather_day_flags(Study.of(spark, data_dir).daily_weather)
 
 
 def weekly_rollup_before_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly rows per restaurant and ISO week, before incomplete rows are dropped."""
     return Study.of(spark, data_dir).weekly_rollup
 
 
 def model_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The design matrix: encoded inputs, label and split of every training and test week."""
     return Study.of(spark, data_dir).model_inputs
 
 
@@ -284,14 +300,17 @@ def boosted_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winning_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model with the highest test R-squared (ties: linear, forest, boosted)."""
     return Study.of(spark, data_dir).model_metrics.where(F.col("is_winner")).select("model", "r2")
 
 
 def boosted_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the boosted model's split improvement per input."""
     return Study.of(spark, data_dir).importances("boosted")
 
 
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the forest's split improvement per input, averaged over its trees."""
     return Study.of(spark, data_dir).importances("forest")
 
 
@@ -328,6 +347,7 @@ def merge_business_batches(
 
 
 def restaurant_dimension_merge(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Keyed restaurant table built by merging the business export in batches, first row per id kept."""
     s = Study.of(spark, data_dir, config)
     return merge_business_batches(spark, s.business_lines, table_dir(spark, data_dir, "restaurant_dimension"), config)
 

@@ -54,6 +54,7 @@ PREDICTION_COLUMNS = ("business_id", "year", "week", "actual", "predicted")
 
 
 def split_label(year_col: str, test_year: int):
+    """train before the test year, test in it, neither after it (ISO years)."""
     y = F.col(year_col)
     return F.when(y < test_year, F.lit("train")).when(y == test_year, F.lit("test")).otherwise(F.lit("neither"))
 
@@ -137,6 +138,7 @@ ROWS_PER_PARTITION = 2500
 
 
 def fit_models(design: DataFrame, cfg: StudyConfig) -> ModelRun:
+    """Store the design matrix once, fit the three models on the training weeks and return them."""
     assembler = VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features")
     rows = design.where(F.col("split").isin("train", "test"))
     parallelism = design.sparkSession.sparkContext.defaultParallelism
@@ -172,6 +174,7 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
 
 
 def model_order_col():
+    """1, 2, 3 for linear, forest and boosted."""
     expr = None
     for i, name in enumerate(MODEL_ORDER, start=1):
         expr = (F.when if expr is None else expr.when)(F.col("model") == F.lit(name), F.lit(i))
@@ -179,4 +182,5 @@ def model_order_col():
 
 
 def importance_frame(spark: SparkSession, run: ModelRun, name: str) -> DataFrame:
+    """One row per model input with its importance in the named tree model."""
     return spark.createDataFrame(run.importances(name), "feature string, importance double")

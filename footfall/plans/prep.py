@@ -116,6 +116,7 @@ def active_restaurants(candidates: DataFrame, cleaned_reviews: DataFrame) -> Dat
 
 
 def review_counts(cleaned_reviews: DataFrame) -> DataFrame:
+    """Cleaned reviews per restaurant and day."""
     return daily_counts(cleaned_reviews, "business_id", "date", "daily_review_count")
 
 

@@ -76,6 +76,7 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Demand profiles ----------------------------------------------------------------------
 
 def weekday_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurant-days, reviews and mean daily reviews per weekday."""
     f = Study.of(spark, data_dir).daily_features
     return (
         f.groupBy("day_of_week", "day_name")
@@ -86,6 +87,7 @@ def weekday_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holiday_demand_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand on the fixed holidays against other days."""
     f = Study.of(spark, data_dir).daily_features
     return (
         f.groupBy("is_holiday")
@@ -96,6 +98,7 @@ def holiday_demand_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_condition_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand per combination of the three weather flags."""
     f = Study.of(spark, data_dir).daily_features
     keys = ["has_precipitation", "heavy_precipitation", "is_freezing"]
     return (
@@ -126,6 +129,7 @@ def cuisine_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned reviews, reviewed restaurants and reviewers per calendar month."""
     r = Study.of(spark, data_dir).cleaned_reviews
     return r.groupBy(F.year("date").cast("int").alias("year"), F.month("date").cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"),
@@ -153,11 +157,13 @@ def restaurant_review_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 # Weekly frame ---------------------------------------------------------------------------
 
 def weekly_drop_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls per weekly column, and rows with any null (the rows the complete-case drop removes)."""
     w = Study.of(spark, data_dir).weekly_rollup
     return null_profile(w, WEEKLY_COLUMNS, "column_name", "null_rows", any_row="any_column")
 
 
 def weekly_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample standard deviation, extremes and interpolated quartiles of the weekly label."""
     return describe(Study.of(spark, data_dir).weekly_frame, "weekly_review_count")
 
 
@@ -182,6 +188,7 @@ def approx_feature_restaurant_count(spark: SparkSession, data_dir: str) -> DataF
 # Model reports -----------------------------------------------------------------------------
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted weekly counts per model and test week, with the range of actual values."""
     run = Study.of(spark, data_dir).model_run
     scored = run.all_scored()
     bounds = run.test.agg(
@@ -195,6 +202,7 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_r2_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test R-squared of the three models in their fixed order."""
     m = Study.of(spark, data_dir).model_metrics
     return m.select(modeling.model_order_col().alias("model_order"), "model", "r2")
 
@@ -208,17 +216,20 @@ def _scored_means(df: DataFrame, keys: list, count_name: str) -> DataFrame:
 
 
 def boosted_mean_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean actual and predicted weekly counts per month for the boosted model."""
     scored = Study.of(spark, data_dir).model_run.scored("boosted")
     return _scored_means(scored, ["month"], "test_weeks")
 
 
 def boosted_mean_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean actual and predicted weekly counts for rainy and dry test weeks (boosted model)."""
     scored = Study.of(spark, data_dir).model_run.scored("boosted")
     labelled = scored.withColumn("has_rain", label_values("has_precipitation", {1: "Rainy Week", 0: "Dry Week"}))
     return _scored_means(labelled.where(F.col("has_rain").isNotNull()), ["has_rain"], "test_weeks")
 
 
 def mean_by_week_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean actual and predicted weekly counts per ISO week and model."""
     scored = Study.of(spark, data_dir).model_run.all_scored()
     return _scored_means(scored, ["model", "week"], "test_rows").select(
         "model", "week", "test_rows", "mean_actual", "mean_predicted"
@@ -230,11 +241,13 @@ def _ranked_importances(df: DataFrame, k: int) -> DataFrame:
 
 
 def top_boosted_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most important inputs of the boosted model."""
     imp = Study.of(spark, data_dir).importances("boosted")
     return _ranked_importances(imp, TOP_BOOSTED).select("rank", "feature", "importance")
 
 
 def top_importance_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most important inputs of each tree model."""
     s = Study.of(spark, data_dir)
     parts = [
         _ranked_importances(s.importances(m), TOP_IMPORTANCES).select(F.lit(m).alias("model"), "rank", "feature", "importance")
@@ -286,6 +299,7 @@ def restaurant_test_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def competition_band(count_col: str = "nearby_restaurant_count"):
+    """Band label of a nearby-competitor count."""
     c = F.col(count_col)
     expr = None
     for label, lo, hi in COMPETITION_BANDS:

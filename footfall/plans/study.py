@@ -28,6 +28,8 @@ _STUDIES: dict = {}
 
 
 class Study:
+    """The raw inputs of one folder, a configuration, and every table derived from them."""
+
     def __init__(self, spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT):
         self.spark = spark
         self.data_dir = data_dir

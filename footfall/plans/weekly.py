@@ -52,4 +52,5 @@ def weekly_rollup(features: DataFrame) -> DataFrame:
 
 
 def drop_incomplete(weekly: DataFrame) -> DataFrame:
+    """Weekly rows with no null in any column."""
     return weekly.na.drop(how="any")

@@ -27,10 +27,12 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of the named input table under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the named input table with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -38,12 +40,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def business_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business export, one row per line."""
     return read_table(spark, data_dir, BUSINESS_LINES)
 
 
 def review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review feed, one row per delivered record."""
     return read_table(spark, data_dir, REVIEW_FEED)
 
 
 def weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather files, one row per line."""
     return read_table(spark, data_dir, WEATHER_LINES)

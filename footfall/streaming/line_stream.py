@@ -33,4 +33,5 @@ def stream_line_kinds(spark: SparkSession, folder: str, out_dir: str, max_files:
 
 
 def streaming_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-kind totals of the business export read as a stream."""
     return stream_line_kinds(spark, data_dir, table_dir(spark, data_dir, "stream", "line_kinds"))
