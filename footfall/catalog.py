@@ -36,7 +36,7 @@ QUERIES: dict[str, Query] = {
         "weekly_drop_profile", "weekly_label_summary", "approx_weekly_label_quartiles",
         "approx_feature_restaurant_count", "actual_vs_predicted", "model_r2_comparison", "boosted_mean_by_month",
         "boosted_mean_by_weather", "mean_by_week_per_model", "top_boosted_features", "top_importance_features",
-        "reviewer_concentration", "restaurant_test_errors", "competition_demand_profile",
+        "reviewer_concentration", "restaurant_test_errors", "competition_demand_profile", "late_delivery_profile",
     ]),
     **_public(audits, [
         "stage_row_counts", "review_duplicate_count", "source_date_ranges", "weather_null_profile",

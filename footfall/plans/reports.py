@@ -8,10 +8,10 @@ label summaries, exact and approximate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.calendar import label_values
+from footfall.functions.calendar import label_values, try_to_day
 from footfall.functions.flags import CUISINE_COLUMNS
 from footfall.operators.cleaning import filter_category
 from footfall.operators.ordering import top_k
@@ -329,3 +329,65 @@ def competition_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             _mean_col("total_reviews", "weekly_rows", "mean_weekly_review_count"), "mean_nearby_stars",
         )
     )
+
+
+# Late deliveries --------------------------------------------------------------------------
+
+LATE_WINDOW_POSITIONS = 200
+LATE_LAG_DAYS = 365
+
+
+def late_deliveries(
+    feed: DataFrame,
+    window_positions: int = LATE_WINDOW_POSITIONS,
+    lag_days: int = LATE_LAG_DAYS,
+    block_positions: int = 1_000_000,
+) -> DataFrame:
+    """Deliveries dated more than ``lag_days`` before the dates delivered just before them.
+
+    One row per delivered position (copies at one position are one delivery)
+    with a parseable date: ``file_pos``, ``review_id``, ``business_id``,
+    ``day``, ``typical_before`` (the median day among positions in
+    ``[file_pos - window_positions, file_pos)``; a median, so a few moved or
+    late neighbours do not shift it) and ``is_late``. Positions
+    are cut into blocks of ``block_positions``; each block also receives the
+    last ``window_positions`` positions of the block before it as context, so
+    the running maximum is computed block by block and no task holds more
+    than one block.
+    """
+    rows = (
+        feed.where(F.col("file_pos").isNotNull())
+        .withColumn("day", try_to_day("date"))
+        .where(F.col("day").isNotNull())
+        .groupBy("file_pos")
+        .agg(F.first("review_id").alias("review_id"), F.first("business_id").alias("business_id"),
+             F.min("day").alias("day"))
+    )
+    block = F.floor(F.col("file_pos") / F.lit(block_positions))
+    own = rows.withColumn("block", block).withColumn("context", F.lit(False))
+    spill = rows.where(F.pmod(F.col("file_pos"), F.lit(block_positions)) >= block_positions - window_positions)
+    context = spill.withColumn("block", block + 1).withColumn("context", F.lit(True))
+    before = Window.partitionBy("block").orderBy("file_pos").rangeBetween(-window_positions, -1)
+    day_no = F.datediff(F.col("day"), F.lit("1970-01-01"))
+    typical = F.percentile(day_no, 0.5).over(before)
+    marked = own.unionByName(context).withColumn("__typical", typical).where(~F.col("context"))
+    typical_day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("__typical")).cast("int"))
+    late = F.coalesce(F.datediff(F.col("day"), F.lit("1970-01-01")) < F.col("__typical") - F.lit(lag_days), F.lit(False))
+    return marked.select(
+        "file_pos", "review_id", "business_id", "day", typical_day.alias("typical_before"), late.alias("is_late")
+    )
+
+
+def late_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar year of the review date: deliveries, late deliveries and their share.
+
+    A late delivery is dated more than a year before the median date of the
+    200 file positions before it; such rows land on old days and distort the
+    daily demand counts of those days.
+    """
+    marked = late_deliveries(Study.of(spark, data_dir).review_feed)
+    return (
+        marked.groupBy(F.year("day").cast("int").alias("year"))
+        .agg(F.count(F.lit(1)).alias("deliveries"), F.count_if(F.col("is_late")).alias("late_deliveries"))
+        .withColumn("late_share", (F.col("late_deliveries") / F.col("deliveries")).cast("double"))
+    )

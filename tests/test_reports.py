@@ -101,3 +101,26 @@ def test_top_localities(spark, folder):
     exp = exp.sort_values(["restaurant_lines", "city", "state"], ascending=[False, True, True]).head(20)
     exp["rank"] = range(1, len(exp) + 1)
     assert_same(reports.top_localities(spark, folder).toPandas(), exp, ["rank"])
+
+
+def test_late_deliveries_against_rolling_median(spark, folder):
+    from datetime import date, datetime
+
+    import numpy as np
+
+    feed = brute.read(folder, "review_feed")
+    feed = feed[feed["file_pos"].notna() & feed["date"].notna()].drop_duplicates("file_pos").sort_values("file_pos")
+    epoch = date(1970, 1, 1)
+    days = {int(p): (datetime.strptime(d, "%Y-%m-%d %H:%M:%S").date() - epoch).days
+            for p, d in zip(feed["file_pos"], feed["date"])}
+    positions = sorted(days)
+    expected = {}
+    for i, p in enumerate(positions):
+        prev = [days[q] for q in positions[max(0, i - 400):i] if p - 300 <= q < p]
+        expected[p] = bool(prev) and days[p] < np.percentile(prev, 50) - 365
+    df = spark.read.parquet(f"{folder}/review_feed.parquet")
+    # Small blocks, so most windows straddle a block edge.
+    got = {r.file_pos: r.is_late for r in reports.late_deliveries(df, 300, 365, 1000).collect()}
+    assert got == expected and any(expected.values())
+    profile = reports.late_delivery_profile(spark, folder).toPandas()
+    assert profile["deliveries"].sum() == len(positions)
