@@ -14,6 +14,7 @@ Subpackages:
   windows and roll-ups, ordering, data-quality audits).
 - ``plans``: the end-to-end jobs and the named queries built on them.
 - ``streaming``: Structured Streaming versions of the incremental jobs.
+- ``catalog``: every named query by name; ``python -m footfall`` runs one.
 """
 
 from footfall.config import StudyConfig
