@@ -10,6 +10,7 @@ same study for the same session, folder and configuration.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -84,7 +85,8 @@ class Study:
 
     @cached_property
     def _date_check(self) -> Observation:
-        return Observation("review_dates")
+        # One name per study, so two studies in a session never share a metric.
+        return Observation(f"review_dates_{uuid.uuid4().hex[:12]}")
 
     @cached_property
     def review_stages(self) -> dict[str, DataFrame]:
