@@ -8,13 +8,17 @@ turn, role, text).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import ball_tree, bpe, exact_dedup, mixing, simhash
+from footfall.llm import ball_tree, bpe, exact_dedup, mixing, quality, simhash, toxicity
+from footfall.llm.labels import fold
+from footfall.llm.scoring import scorer
 from footfall.session import materialize
 from footfall.sources.tables import read_table
 
+THRESHOLD = 0.3  # score from which a document counts as toxic, or as good
+
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document into tokens and decode them again: token count and digests of ids and bytes."""
@@ -48,3 +52,24 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints are linked by close pairs."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out of the fit."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(docs, held_out, scorer(docs, model))
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    return (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels is held out of the fit."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(docs, held_out, scorer(docs, model))
