@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import ball_tree, bpe, exact_dedup, mixing, quality, simhash, toxicity
+from footfall.llm import ball_tree, bpe, exact_dedup, mixing, page_text, quality, simhash, toxicity
 from footfall.llm.labels import fold
 from footfall.llm.scoring import scorer
 from footfall.session import materialize
@@ -73,3 +73,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 5) == 0
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _predictions(docs, held_out, scorer(docs, model))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    return (pages.select("page_id", "url", page_text.main_text(spark, F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))

@@ -1,12 +1,25 @@
-"""Scoring texts with a fitted model."""
+"""Fitting and applying models that score texts."""
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, rounds: int = 50) -> np.ndarray:
+    """Weights (last one the constant) by Newton's method."""
+    x = np.column_stack([x, np.ones(len(x))])
+    weights = np.zeros(x.shape[1])
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (p - y) / len(y) + penalty * weights
+        bend = (x * (p * (1 - p))[:, None]).T @ x / len(y) + penalty * np.eye(len(weights))
+        weights = weights - np.linalg.solve(bend, slope)
+    return weights
+
+
 def scorer(docs: DataFrame, model) -> Column:
     """Column with the model's score of ``text``; the model goes to the executors once."""
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.labels import labelled_sample
+from footfall.llm.scoring import fit_logistic
 from footfall.session import materialize
 
 ORDER = 5
@@ -130,18 +131,6 @@ def evidence(text: str | None, ratios: np.ndarray) -> list[float]:
     return [sums[-1] / len(each), *best]
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, rounds: int = 50) -> np.ndarray:
-    """Weights (last one the constant) by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x))])
-    weights = np.zeros(x.shape[1])
-    for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - y) / len(y) + penalty * weights
-        bend = (x * (p * (1 - p))[:, None]).T @ x / len(y) + penalty * np.eye(len(weights))
-        weights = weights - np.linalg.solve(bend, slope)
-    return weights
-
-
 class ToxicityModel:
     """Log-likelihood ratios and the weights of the evidence they give."""
 
