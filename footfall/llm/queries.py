@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import ball_tree, bpe, exact_dedup, mixing, page_text, quality, simhash, toxicity
+from footfall.llm import ball_tree, bpe, exact_dedup, mixing, page_text, passages, quality, simhash, toxicity
 from footfall.llm.labels import fold
 from footfall.llm.scoring import scorer
 from footfall.session import materialize
@@ -80,3 +80,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     return (pages.select("page_id", "url", page_text.main_text(spark, F.col("html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share a passage of 50 words or more with another document."""
+    found = passages.passage_groups(read_table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
