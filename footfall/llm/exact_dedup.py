@@ -5,10 +5,8 @@ rising cost narrow the search: the length, a hash of the first characters, and
 a digest of the whole text. The first two come from one pass that shuffles
 nothing but counts. Lengths and prefixes held by more than one document are
 marked in a bitmap of fixed size, and only documents that hit a mark have
-their full content digested. The bitmap is a table of at most
-``SLOTS / 32768`` rows of 4 KB, so it can be broadcast at any input size;
-when many groups share few slots, more documents than needed are digested and
-the result stays the same.
+their full content digested. When many groups share few marks, more documents
+than needed are digested and the result stays the same.
 
 Defined results: a null text equals an empty one; of equal texts the longest
 original stays, then the smallest id, null ids last; rows that repeat both id
@@ -20,39 +18,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.marks import mark_slots, slot_of, with_mark
 from footfall.llm.text import whole_text, without_white_space
 from footfall.session import materialize
 
 PREFIX_CHARS = 64
-SLOTS = 1 << 26
-_BITS = 1 << 15  # positions in one bitmap of Spark's bitmap functions
 
 
-def _slot(bare: Column) -> Column:
-    """Bitmap slot of a text's length and prefix."""
-    return F.pmod(F.xxhash64(F.length(bare), F.left(bare, F.lit(PREFIX_CHARS))), F.lit(SLOTS))
-
-
-def _shared_slots(docs: DataFrame, text: str) -> DataFrame:
-    """Bitmaps (chunk, marks) of the slots that more than one document falls into."""
+def _form(text: str) -> tuple[Column, Column]:
+    """Length and prefix hash of a text without white space."""
     bare = without_white_space(F.col(text))
-    keys = docs.select(F.length(bare).alias("size"), F.xxhash64(F.left(bare, F.lit(PREFIX_CHARS))).alias("prefix"),
-                       _slot(bare).alias("slot"))
-    shared = keys.groupBy("size", "prefix", "slot").count().where("count > 1")
-    marks = shared.groupBy(F.expr(f"slot div {_BITS}").alias("chunk")).agg(
-        F.bitmap_construct_agg(F.pmod("slot", F.lit(_BITS))).alias("marks"))
-    return materialize(marks)
+    return F.length(bare), F.xxhash64(F.left(bare, F.lit(PREFIX_CHARS)))
 
 
-def _with_mark(rows: DataFrame, marks: DataFrame, text: str) -> DataFrame:
-    """Add ``contested``: whether the text's slot is marked."""
-    bare = without_white_space(F.col(text))
-    bit = F.pmod("slot", F.lit(_BITS))
-    byte = F.conv(F.hex(F.expr(f"substring(marks, cast(pmod(slot, {_BITS}) div 8 as int) + 1, 1)")), 16, 10).cast("int")
-    hit = F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1
-    slotted = rows.withColumn("slot", _slot(bare)).withColumn("chunk", F.expr(f"slot div {_BITS}"))
-    return (slotted.join(F.broadcast(marks), "chunk", "left")
-            .withColumn("contested", F.coalesce(hit, F.lit(False))).drop("chunk", "marks", "slot"))
+def _contested(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``marked``: whether another document may have the text's length and prefix."""
+    size, prefix = _form(text)
+    shared = rows.select(size.alias("size"), prefix.alias("prefix")).groupBy("size", "prefix").count().where("count > 1")
+    return with_mark(rows, mark_slots(shared.select(slot_of(F.col("size"), F.col("prefix")).alias("slot"))), slot_of(size, prefix))
 
 
 def _winners(contested: DataFrame) -> DataFrame:
@@ -70,16 +53,16 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     ``digest_all`` asks for every document's.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    marked = _with_mark(rows, _shared_slots(rows, "text"), "text")
+    marked = _contested(rows, "text")
     digest = F.sha2(without_white_space(F.col("text")), 256)
-    narrow = materialize(marked.select("id", F.length(whole_text(F.col("text"))).alias("chars"), "contested",
-                                       digest if digest_all else F.when(F.col("contested"), digest))
-                         .toDF("id", "chars", "contested", "digest"))
-    contested = narrow.where("contested")
+    narrow = materialize(marked.select("id", F.length(whole_text(F.col("text"))).alias("chars"), "marked",
+                                       digest if digest_all else F.when(F.col("marked"), digest))
+                         .toDF("id", "chars", "marked", "digest"))
+    contested = narrow.where("marked")
     grouped = contested.join(_winners(contested), "digest").select(
         "id", F.col("best.id").alias("keep_id"), "group_size",
         (F.col("id").eqNullSafe(F.col("best.id")) & (F.col("chars") == -F.col("best.chars"))).alias("kept"), "digest")
-    alone = narrow.where("not contested").select(
+    alone = narrow.where("not marked").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest")
     return alone.unionByName(grouped)
 
@@ -91,12 +74,12 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     ones are shuffled.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    marked = _with_mark(rows, _shared_slots(rows, "text"), "text")
-    digested = marked.where("contested").select(
+    marked = _contested(rows, "text")
+    digested = marked.where("marked").select(
         "row", "id", F.length(whole_text(F.col("text"))).alias("chars"),
         F.sha2(without_white_space(F.col("text")), 256).alias("digest"))
     winners = _winners(digested.select("id", "chars", "digest"))
     best = winners.select("digest", F.col("best.id").alias("id"), (-F.col("best.chars")).alias("chars"))
     same = [digested[c].eqNullSafe(best[c]) for c in ("digest", "id", "chars")]
     staying = digested.join(best, same, "left_semi").dropDuplicates(["digest", "id", "chars"])
-    return marked.where("not contested").select("row.*").unionByName(staying.select("row.*"))
+    return marked.where("not marked").select("row.*").unionByName(staying.select("row.*"))
