@@ -31,8 +31,6 @@ class StudyConfig:
     trailing_sizes: tuple[int, ...] = (7, 14, 30)
     # ISO year held out for testing; earlier ISO years train.
     test_year: int = 2019
-    # Optional cap on review records read, in file order (None reads all).
-    review_cap: int | None = None
     # Model settings.
     forest_trees: int = 100
     forest_depth: int = 5

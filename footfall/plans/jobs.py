@@ -8,7 +8,9 @@ earlier output, and return the table they produce read back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.config import DEFAULT, StudyConfig
@@ -20,7 +22,7 @@ from footfall.operators.spatial import neighbor_stats
 from footfall.plans import features as feat
 from footfall.plans import prep
 from footfall.plans.study import Study
-from footfall.session import table_dir
+from footfall.session import materialize, table_dir
 from footfall.sources.business import kind_counts, parse_business_records
 from footfall.sources.files import new_version, publish_table, read_published, write_csv
 from footfall.sources.reviews import REVIEW_FEED_COLUMNS
@@ -126,8 +128,10 @@ def all_locality_daily_demand(spark: SparkSession, data_dir: str, config: StudyC
     """Daily review counts for restaurants of every city, with the restaurant's city and state."""
     s = Study.of(spark, data_dir, config)
     restaurants = s.restaurant_records.select("line_no", "business_id", "city", "state")
-    stages = prep.review_cleaning_stages(s.review_input, restaurants, s.cfg)
-    daily = prep.review_counts(stages["cleaned"])
+    date_check = Observation(f"locality_dates_{uuid.uuid4().hex[:12]}")
+    cleaned = materialize(prep.review_cleaning_stages(s.review_feed, restaurants, s.cfg, date_check)["cleaned"])
+    prep.assert_dates_parse(date_check)
+    daily = prep.review_counts(cleaned)
     places = prep.first_line_per_business(restaurants).select("business_id", "city", "state")
     return daily.join(places, "business_id", "left").select("business_id", "city", "state", "date", "daily_review_count")
 
@@ -178,7 +182,7 @@ def prep_stage_counts(s: Study) -> DataFrame:
     singles = row_counts(
         {
             "restaurants_selected": s.candidate_restaurants,
-            "reviews_read": s.review_input,
+            "reviews_read": s.review_feed,
             "reviews_deduplicated": r["deduplicated"],
             "reviews_active": s.cleaned_reviews,
             "restaurants_active": s.active_restaurants,

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from footfall.config import DEFAULT, StudyConfig
 from footfall.plans import features as feat
 from footfall.plans import modeling, prep, weekly
-from footfall.operators.ordering import first_rows_in_order
 from footfall.sources import tables
 from footfall.session import materialize
 from footfall.sources.business import parse_business_lines, valid_records
@@ -76,13 +75,6 @@ class Study:
         return prep.candidate_restaurants(self.business_records, self.cfg)
 
     # Reviews ----------------------------------------------------------------
-    @cached_property
-    def review_input(self) -> DataFrame:
-        """The review feed, or its first ``review_cap`` records in file order."""
-        if self.cfg.review_cap is None:
-            return self.review_feed
-        return first_rows_in_order(self.review_feed, "file_pos", self.cfg.review_cap)
-
     @cached_property
     def _date_check(self) -> Observation:
         # One name per study, so two studies in a session never share a metric.
@@ -90,7 +82,7 @@ class Study:
 
     @cached_property
     def review_stages(self) -> dict[str, DataFrame]:
-        return prep.review_cleaning_stages(self.review_input, self.candidate_restaurants, self.cfg, self._date_check)
+        return prep.review_cleaning_stages(self.review_feed, self.candidate_restaurants, self.cfg, self._date_check)
 
     @cached_property
     def cleaned_reviews(self) -> DataFrame:

@@ -87,9 +87,14 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     is_one_object = (F.array_size(F.try_variant_get(F.col("__doc"), "$", "array<variant>")) == 1) & F.schema_of_variant(
         F.variant_get(F.col("__doc"), "$[0]", "variant")
     ).startswith("OBJECT")
+    # A "]" after the object would close the array early and hide what follows.
+    # Such text cannot close an object as well, so it must parse inside one too.
+    may_close = F.col("__text").rlike(r"\}\s*\]")
+    inside_object = F.try_parse_json(F.concat(F.lit('{"line":'), F.col("__text"), F.lit("}"))).isNotNull()
+    whole = F.when(may_close, inside_object).otherwise(F.lit(True))
     return (
         lines.withColumn("__text", text)
-        .withColumn("__doc", F.when(F.col("__text") != F.lit(""), doc))
+        .withColumn("__doc", F.when((F.col("__text") != F.lit("")) & whole, doc))
         .withColumn(
             "line_kind",
             F.when(F.col("__text") == F.lit(""), F.lit(BLANK))
