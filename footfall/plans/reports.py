@@ -40,9 +40,10 @@ def _mean_col(total: str, rows: str, name: str):
 # Study design -----------------------------------------------------------------------
 
 def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matched, complete review rows per calendar year, before the year filter."""
+    """Matched, complete review rows per calendar year, before the year filter; fails on a date that does not parse."""
     dated = Study.of(spark, data_dir).review_stages["dated"]
-    return dated.groupBy(F.year("date").cast("int").alias("year")).agg(F.count(F.lit(1)).alias("review_rows"))
+    day = F.coalesce("date", F.raise_error(F.lit("a kept review date does not parse")).cast("date"))
+    return dated.groupBy(F.year(day).cast("int").alias("year")).agg(F.count(F.lit(1)).alias("review_rows"))
 
 
 def top_localities(spark: SparkSession, data_dir: str) -> DataFrame:
