@@ -96,6 +96,15 @@ def test_shared_passages(spark):
     assert passages.passage_groups(frame(spark, [])).count() == 0
 
 
+def test_passages_shared_only_with_later_documents(spark, monkeypatch):
+    # Every stretch gets the same signature, so the first document is a false partner of all others.
+    monkeypatch.setattr(passages, "_members", lambda docs: docs.select("id", F.lit(1).cast("long").alias("signature")))
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abbcbc"]
+    rows = [(i, text, "s") for i, text in enumerate(texts)]
+    got = {r.id: r.class_id for r in passages.passage_groups(frame(spark, rows[1:])).collect()}
+    assert got == {1: 1, 2: 1, 4: 1, 3: 3, 5: 3}
+
+
 def test_chat_branches_and_markers(spark):
     # A made-up tree: 1 has replies 2 and 3; 4 answers 3; 5 and 6 reply to each other.
     rows = [("t", 1, None, "user", "<|im_end|>\n<\\|x", 0.0), ("t", 2, 1, "assistant", "low", 1.0), ("t", 3, 1, "assistant", None, 2.0),
