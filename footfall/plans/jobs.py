@@ -129,8 +129,9 @@ def all_locality_daily_demand(spark: SparkSession, data_dir: str, config: StudyC
     s = Study.of(spark, data_dir, config)
     restaurants = s.restaurant_records.select("line_no", "business_id", "city", "state")
     date_check = Observation(f"locality_dates_{uuid.uuid4().hex[:12]}")
-    cleaned = materialize(prep.review_cleaning_stages(s.review_feed, restaurants, s.cfg, date_check)["cleaned"])
-    prep.assert_dates_parse(date_check)
+    stages = prep.review_cleaning_stages(s.review_feed, restaurants, s.cfg, date_check)
+    cleaned = materialize(stages["cleaned"])
+    prep.assert_dates_parse(date_check, stages["complete"])
     daily = prep.review_counts(cleaned)
     places = prep.first_line_per_business(restaurants).select("business_id", "city", "state")
     return daily.join(places, "business_id", "left").select("business_id", "city", "state", "date", "daily_review_count")
@@ -225,7 +226,7 @@ def demand_prep_job(spark: SparkSession, data_dir: str, config: StudyConfig = DE
         (F.count(F.lit(1)) - F.count_distinct("review_id")).alias("row_count")
     ).select(F.lit("duplicate_reviews_removed").alias("stage"), "row_count")
     publish_table(counts.unionByName(lines).unionByName(dups), f"{out}/prep_report", version)
-    return read_published(spark, f"{out}/daily_demand", version)
+    return read_published(spark, f"{out}/daily_demand", version, s.daily_review_counts.schema)
 
 
 def feature_sanity(s: Study) -> DataFrame:
@@ -262,7 +263,7 @@ def daily_features_job(spark: SparkSession, data_dir: str, config: StudyConfig =
     publish_table(s.observed_calendar, f"{out}/calendar", version)
     publish_table(s.competition_stats, f"{out}/competition", version)
     publish_table(s.daily_features, f"{out}/features", version)
-    written = read_published(spark, f"{out}/features", version)
+    written = read_published(spark, f"{out}/features", version, s.daily_features.schema)
     write_csv(written, f"{out}/features_csv/{version}")
     publish_table(feature_sanity(s), f"{out}/feature_sanity", version)
     return written
@@ -273,7 +274,7 @@ def weekly_frame_job(spark: SparkSession, data_dir: str, config: StudyConfig = D
     s = Study.of(spark, data_dir, config)
     out = table_dir(spark, data_dir, "weekly")
     version = publish_table(s.weekly_frame, f"{out}/weekly_frame")
-    return read_published(spark, f"{out}/weekly_frame", version)
+    return read_published(spark, f"{out}/weekly_frame", version, s.weekly_frame.schema)
 
 
 def model_comparison_job(spark: SparkSession, data_dir: str, config: StudyConfig = DEFAULT) -> DataFrame:
@@ -346,7 +347,7 @@ def merge_business_batches(
         batch = prep.candidate_restaurants(parse_business_records(part), config).select(*columns)
         merged = merge_first_wins(table, batch, "business_id", ["line_no"])
         version = publish_table(merged, out_dir)
-        table = read_published(spark, out_dir, version)
+        table = read_published(spark, out_dir, version, merged.schema)
     return table.select(*columns)
 
 

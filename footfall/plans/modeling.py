@@ -131,20 +131,14 @@ class ModelRun:
         return [(feat, float(v)) for feat, v in zip(MODEL_INPUTS, values)]
 
 
-# Rows per partition of the stored design matrix: tree fits run one job per
-# tree level, so tiny partitions only add scheduling, and one partition
-# leaves the cluster idle.
-ROWS_PER_PARTITION = 2500
-
-
 def fit_models(design: DataFrame, cfg: StudyConfig) -> ModelRun:
     """Store the design matrix once, fit the three models on the training weeks and return them."""
     assembler = VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features")
     rows = design.where(F.col("split").isin("train", "test"))
-    parallelism = design.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism, -(-rows.count() // ROWS_PER_PARTITION)))
     assembled = assembler.transform(rows).select("business_id", "split", "label", "features", *WEEKLY_INPUTS)
-    assembled = materialize(assembled.repartition(parts))
+    # The same rows in the same places whatever the input's layout.
+    placed = assembled.repartition(cfg.fit_partitions, "business_id", "year", "week")
+    assembled = materialize(placed.sortWithinPartitions("business_id", "year", "week"))
     train = assembled.where(F.col("split") == "train")
     test = assembled.where(F.col("split") == "test")
     counts = {r["split"]: r["n"] for r in assembled.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}

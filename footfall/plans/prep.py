@@ -9,6 +9,7 @@ with enough remaining reviews stay, in both the review and restaurant tables.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -102,9 +103,17 @@ def review_cleaning_stages(
     }
 
 
-def assert_dates_parse(date_check: Observation) -> None:
-    """Fail when a kept review's date text is not a valid timestamp."""
-    bad = date_check.get.get("unparseable_dates", 0)
+def assert_dates_parse(date_check: Observation, complete: DataFrame) -> None:
+    """Fail when a kept review's date text is not a valid timestamp.
+
+    ``complete`` holds the rows that were checked. They are counted again when
+    the metric is lost, which happens when adaptive execution finds the result
+    to be empty and drops the plan with it.
+    """
+    try:
+        bad = date_check.get["unparseable_dates"]
+    except Py4JJavaError:
+        bad = complete.where(F.try_to_timestamp(F.col("date"), F.lit(REVIEW_TIME_FORMAT)).isNull()).count()
     if bad:
         raise ValueError(f"a kept review date does not parse as {REVIEW_TIME_FORMAT} ({bad} rows)")
 

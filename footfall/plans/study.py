@@ -88,7 +88,7 @@ class Study:
     def cleaned_reviews(self) -> DataFrame:
         """Cleaned reviews, stored; fails when a kept review's date does not parse."""
         cleaned = materialize(self.review_stages["cleaned"])
-        prep.assert_dates_parse(self._date_check)
+        prep.assert_dates_parse(self._date_check, self.review_stages["complete"])
         return cleaned
 
     @cached_property

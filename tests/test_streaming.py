@@ -100,21 +100,37 @@ def test_weekly_counts_drop_late_reviews(spark, scratch_dir):
                      ("2016-05-30", "2016-06-05"): 1}
 
 
-def test_upsert_replay_gives_same_table(spark, scratch_dir):
+def test_replayed_batch_gives_same_counts(spark, scratch_dir):
     from datetime import date
 
-    from footfall.streaming.review_stream import latest_counts, upsert_counts
-
-    path = f"{scratch_dir}/counts"
-    schema = "business_id string, date date, daily_review_count bigint"
-    first = spark.createDataFrame([("p", date(2016, 1, 1), 2), ("q", date(2016, 1, 2), 1)], schema)
-    second = spark.createDataFrame([("p", date(2016, 1, 1), 3), ("p", date(2016, 1, 3), 1)], schema)
-    upsert_counts(spark, path, first, 0)
-    upsert_counts(spark, path, second, 1)
-    once = sorted(tuple(r) for r in latest_counts(spark, path).collect())
-    upsert_counts(spark, path, second, 1)  # replayed after a stop
-    assert sorted(tuple(r) for r in latest_counts(spark, path).collect()) == once
-    assert once == [("p", date(2016, 1, 1), 5), ("p", date(2016, 1, 3), 1), ("q", date(2016, 1, 2), 1)]
+    from footfall.streaming.review_stream import PLACED_SCHEMA, stored_counts
+    from footfall.streaming.sources import write_batch
+
+    path = f"{scratch_dir}/placed"
+    first = [("a", "p", date(2016, 1, 1), False), ("b", "p", date(2016, 1, 1), False), ("c", "q", date(2016, 1, 2), False)]
+    second = [("d", "p", date(2016, 1, 1), False), ("c", "p", date(2016, 1, 3), True)]  # c moves
+    write_batch(spark.createDataFrame(first, PLACED_SCHEMA), path, 0)
+    write_batch(spark.createDataFrame(second, PLACED_SCHEMA), path, 1)
+    once = _rows(stored_counts(spark, path))
+    write_batch(spark.createDataFrame(second, PLACED_SCHEMA), path, 1)  # replayed after a stop
+    assert _rows(stored_counts(spark, path)) == once == [("p", date(2016, 1, 1), 3), ("p", date(2016, 1, 3), 1)]
+
+
+def test_files_in_reverse_order_equal_batch(spark, scratch_dir):
+    rows = _feed()
+    # Made-up repeats whose first delivery lies on another day and arrives last.
+    rows += [review(f"r{i}", "q", "2017-03-03 10:00:00", 100 + i) for i in range(5)]
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    write_inputs(scratch_dir, [business_line("p"), business_line("q")], rows)
+    for i, part in enumerate((rows[20:], rows[10:20], rows[:10])):
+        _write_feed(f"{landing}/review_feed_{i:03d}.parquet", part)
+        os.utime(f"{landing}/review_feed_{i:03d}.parquet", (1000 + i, 1000 + i))
+    cfg = StudyConfig(min_reviews=5)
+    streamed = stream_daily_counts(spark, landing, jobs.candidate_restaurants(spark, scratch_dir), cfg, f"{scratch_dir}/c", max_files=1)
+    assert _rows(streamed) == _rows(Study.of(spark, scratch_dir, cfg).daily_review_counts)
+    kept = {r.review_id: r.file_pos for r in dedupe_reviews(spark, landing, f"{scratch_dir}/d", max_files=1).collect()}
+    assert kept == {f"r{i}": i + 1 for i in range(30)}
 
 
 def test_stream_fails_only_on_kept_bad_dates(spark, scratch_dir):
