@@ -10,6 +10,7 @@ machine-local path of one executor.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return kept
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, keep it as a Parquet table and return that table.
+
+    Unlike the rows of ``materialize``, a stored table is read column by column
+    and filters reach its scan. Its partitions are not those of ``df``. Without
+    a shared folder this is ``materialize``.
+    """
+    root = shared_root(df.sparkSession)
+    if not root:
+        return materialize(df)
+    path = f"{root}/footfall/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def dataset_key(data_dir: str) -> str:
     """A short stable name for an input folder, so outputs of different inputs never mix."""
     return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
