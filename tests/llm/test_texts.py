@@ -96,6 +96,15 @@ def test_shared_passages(spark):
     assert passages.passage_groups(frame(spark, [])).count() == 0
 
 
+def test_passage_with_an_inserted_clause():
+    # Made-up words; no stretch of the shortest length is alike on its own.
+    words, clause = [f"w{i}" for i in range(80)], [f"new{i}" for i in range(8)]
+    longer = " ".join(words[:40] + clause + words[40:])
+    assert passages.repeated_stretches(longer, " ".join(words)) == [(0, 83, 0, 75)]
+    assert passages.repeated_stretches(" ".join(words), longer) == [(0, 75, 0, 83)]
+    assert not passages.repeated_stretches(" ".join(words[:40] + clause * 3 + words[40:]), " ".join(words))
+
+
 def test_passages_shared_only_with_later_documents(spark, monkeypatch):
     # Every stretch gets the same signature, so the first document is a false partner of all others.
     monkeypatch.setattr(passages, "_members", lambda docs: docs.select("id", F.lit(1).cast("long").alias("signature")))
