@@ -114,6 +114,17 @@ def test_passages_shared_only_with_later_documents(spark, monkeypatch):
     assert got == {1: 1, 2: 1, 4: 1, 3: 3, 5: 3}
 
 
+def test_passage_shared_only_with_a_matched_document(spark, monkeypatch):
+    # Made-up versions of one passage: each is close to the next one, the first is not close to the last.
+    monkeypatch.setattr(passages, "_members", lambda docs: docs.select("id", F.lit(1).cast("long").alias("signature")))
+    words = [f"w{i}" for i in range(60)]
+    versions = [words, [*words[:20], "x", *words[21:]], [*words[:20], "x", *words[21:40], "y", *words[41:]]]
+    texts = [" ".join(version) for version in versions]
+    assert not passages.repeated_stretches(texts[2], texts[0])
+    got = {r.id: (r.class_id, r.links) for r in passages.passage_groups(frame(spark, [(i, t, "s") for i, t in enumerate(texts)])).collect()}
+    assert got == {0: (0, 1), 1: (0, 2), 2: (0, 1)}
+
+
 def test_chat_branches_and_markers(spark):
     # A made-up tree: 1 has replies 2 and 3; 4 answers 3; 5 and 6 reply to each other.
     rows = [("t", 1, None, "user", "<|im_end|>\n<\\|x", 0.0), ("t", 2, 1, "assistant", "low", 1.0), ("t", 3, 1, "assistant", None, 2.0),
