@@ -112,6 +112,8 @@ def test_passages_shared_only_with_later_documents(spark, monkeypatch):
     rows = [(i, text, "s") for i, text in enumerate(texts)]
     got = {r.id: r.class_id for r in passages.passage_groups(frame(spark, rows[1:])).collect()}
     assert got == {1: 1, 2: 1, 4: 1, 3: 3, 5: 3}
+    got = {r.id: r.class_id for r in passages.passage_groups(frame(spark, rows)).collect()}
+    assert got == {1: 1, 2: 1, 4: 1, 3: 3, 5: 3}
 
 
 def test_passage_shared_only_with_a_matched_document(spark, monkeypatch):
