@@ -9,8 +9,8 @@ running sums finds it.
 
 A source is then taken a whole number of times, and the rest of its target
 comes from documents in a seeded random order. The order is cut where the
-words are used up, so one document of a source may be taken in part and the
-words taken equal the rounded target. The random order is cut into slices
+words are used up, so one document of a source may count in part and the
+words counted equal the rounded target; copied out, it is taken or left whole. The random order is cut into slices
 first; only the slice that holds the cut is sorted, so a source with a third
 of all rows is never sorted in one task.
 
@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.text import WORD_PATTERN, whole_text, word_count
+from footfall.llm.text import word_count
 from footfall.session import materialize
 
 SLICES = 1 << 16
@@ -102,14 +102,9 @@ def mix(measured: DataFrame, targets: DataFrame) -> DataFrame:
 def repeated_documents(mixed: DataFrame, text_column: str = "text") -> DataFrame:
     """The documents of a mix, each row as often as it is taken.
 
-    A document taken in part ends after its last taken word. Documents of size
-    0 have no words to take and are left out.
+    No text is cut: a document taken in part is taken whole from half of its
+    words on, else left out. That moves the words of a source by half a document
+    at most. Documents of size 0 have no words to take and are left out.
     """
-    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
-    dealt = mixed.where("taken > 0").select("row", "size", "taken", F.explode(copies).alias("copy"))
-    words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
-    white = WORD_PATTERN.replace("[^", "[").replace("++", "*+")
-    pieces = F.regexp_extract_all(whole_text(F.col(f"row.{text_column}")), F.lit(f"{white}{WORD_PATTERN}"), F.lit(0))
-    cut = F.array_join(F.slice(pieces, F.lit(1), words), "")
-    text = F.when(words == F.col("size"), F.col(f"row.{text_column}")).otherwise(cut)
-    return dealt.select(F.col("row").withField(text_column, text).alias("row")).select("row.*")
+    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    return mixed.where("taken > 0").select("row", F.explode(F.array_repeat(F.lit(1), copies))).select("row.*")

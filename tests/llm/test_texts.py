@@ -63,7 +63,10 @@ def test_mix_meets_targets(spark):
     assert mixed.where("taken > 3 * size").count() == 0
     out = mixing.repeated_documents(mixed)
     assert out.columns == docs.columns
-    assert sum(len((r.text or "").split()) for r in out.collect()) == sum(taken.values())
+    copies = [(r.doc_id, r.text, r.source) for r in out.collect()]
+    assert set(copies) <= set(rows)  # whole texts only
+    words = {s: sum(len(text.split()) for _, text, source in copies if source == s) for s in taken}
+    assert all(abs(words[s] - taken[s]) <= 3.5 for s in taken)  # half of the longest document
     empty = mixing.measure(frame(spark, []))
     assert mixing.mix(empty, mixing.source_targets(empty)).count() == 0
 
