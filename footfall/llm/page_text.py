@@ -28,9 +28,13 @@ from pyspark.sql import functions as F
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup "
-    "time tt u var wbr".split())
+    "time tt u var wbr "
+    "math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub "
+    "msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("script style template noscript select textarea button svg math iframe object head".split())
+SILENT = frozenset("script style template noscript select textarea button svg iframe object annotation annotation-xml".split())
+# Elements that can stand in a head; any other ends it, as its end tag may be left out.
+HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 # Open elements that a new element of the kind ends.
 ENDS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"},
         "dd": {"dt", "dd"}, "option": {"option"}}
@@ -55,6 +59,7 @@ class PageTree(HTMLParser):
         self._open: list[tuple[str, int]] = [("root", 0)]
         self._text: list[str] = []
         self._silent: str | None = None
+        self._head = False
         self._depth = self._links = 0
         self.feed(html or "")
         self.close()
@@ -69,14 +74,20 @@ class PageTree(HTMLParser):
         self._text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._head and tag == "body":
+            self._silent = None
         if self._silent:
             self._depth += tag == self._silent
             return
-        if tag in SILENT:
-            if tag == "head" and len(self.parents) > 3:
-                return
+        self._head = self._head and tag in HEAD
+        if tag == "head":
+            self._head = len(self.parents) <= 3
+            return
+        if tag in SILENT or self._head and tag == "title":
             self._silent, self._depth = tag, 1
             return
+        if self._head:
+            return
         if tag in INLINE:
             self._links += tag == "a"
             if tag in ("br", "img"):
@@ -107,6 +118,9 @@ class PageTree(HTMLParser):
             self._silent = None
 
     def handle_endtag(self, tag: str) -> None:
+        if self._head and tag == "head":
+            self._head, self._silent = False, None
+            return
         if self._silent:
             self._depth -= tag == self._silent
             if not self._depth:
@@ -123,7 +137,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._silent:
+        self._head = self._head and bool(self._silent or not data.strip())
+        if not self._silent and not self._head:
             self._text.append(data)
             block = self._open[-1][1]
             self.sizes[block] += len(data)

@@ -148,3 +148,11 @@ def test_page_text():
     assert model.main_text(page) == "A & B\nFirst line.\nSecond"
     assert model.main_text(None) == model.main_text("") == ""
     assert not re.search("<", model.main_text("<div>" * 3000 + "deep"))
+
+
+def test_page_with_open_head_and_formula():
+    model = PageModel.from_labelled_pages()
+    head = "<html><head><meta charset='utf-8'><title>Title</title><noscript><img src='x'></noscript><style>p {}</style>"
+    article = "<article><h1>A</h1><p>Here <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
+    for between in ("<body>", "", "</head><body>"):
+        assert model.main_text(head + between + article) == "A\nHere x=2 holds."
