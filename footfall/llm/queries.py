@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import ball_tree, bpe, exact_dedup, mixing, page_text, passages, quality, simhash, toxicity
+from footfall.llm import (ball_tree, bpe, centroids, exact_dedup, mixing, neighbor_graph, page_text, passages, phrases, quality,
+                          simhash, toxicity)
 from footfall.llm.labels import fold
 from footfall.llm.scoring import scorer
-from footfall.session import materialize
+from footfall.session import materialize, store
 from footfall.sources.tables import read_table
 
 THRESHOLD = 0.3  # score from which a document counts as toxic, or as good
@@ -86,3 +87,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share a passage of 50 words or more with another document."""
     found = passages.passage_groups(read_table(spark, data_dir, "documents"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors found nearest by cosine for every fiftieth vector."""
+    vectors = neighbor_graph.usable_vectors(read_table(spark, data_dir, "embeddings"))
+    index = store(neighbor_graph.build_index(vectors))
+    return neighbor_graph.nearest_neighbors(index, vectors.where("id % 50 = 0"), k=5)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), min_count=30, most=2000)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors of 64 components in 16 clusters, after 3 rounds of moving the centroids."""
+    vectors = centroids.grid_vectors(read_table(spark, data_dir, "embeddings"), dims=64, scale=64)
+    return centroids.cluster(vectors, k=16, rounds=3).withColumnRenamed("id", "vec_id")
