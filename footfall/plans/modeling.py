@@ -70,7 +70,8 @@ def model_input_rows(weekly: DataFrame, cfg: StudyConfig) -> DataFrame:
     )
 
 
-def _estimators(cfg: StudyConfig) -> dict:
+def estimators(cfg: StudyConfig) -> dict:
+    """The unfitted models by name, set up as the study says."""
     common = {"featuresCol": "features", "labelCol": "label", "predictionCol": "prediction"}
     return {
         "linear": LinearRegression(regParam=0.0, elasticNetParam=0.0, fitIntercept=True, solver="normal", **common),
@@ -143,7 +144,7 @@ def fit_models(design: DataFrame, cfg: StudyConfig) -> ModelRun:
     test = assembled.where(F.col("split") == "test")
     counts = {r["split"]: r["n"] for r in assembled.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     run = ModelRun(design=assembled, test=test, train_rows=counts.get("train", 0), test_rows=counts.get("test", 0))
-    for name, est in _estimators(cfg).items():
+    for name, est in estimators(cfg).items():
         run.models[name] = est.fit(train)
     return run
 
