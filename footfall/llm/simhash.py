@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.components import connected_components
+from footfall.llm.marks import mark_slots, slot_of, with_mark
 from footfall.session import materialize
 
 SEED = 42
@@ -102,11 +103,22 @@ def component_ids(printed: DataFrame, distance: int = 3) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3,
                          distance: int = 3) -> DataFrame:
-    """The documents with one left of each group of near-duplicates: all columns, the row of smallest id."""
+    """The documents with one left of each group of near-duplicates: all columns, the row of smallest id.
+
+    Only rows that may have to go are shuffled: their ids are marked in a bitmap, and marked rows are settled exactly.
+    """
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    printed = with_fingerprint(rows, "print", shingle=shingle).select("row", "id", "print")
-    groups = component_ids(materialize(printed.select("id", "print")), distance)
-    first = materialize(groups.where(F.col("first").eqNullSafe(F.col("component_id")))
-                        .groupBy("component_id").agg(F.min("print").alias("print")))
-    staying = [printed["print"] == first["print"], printed["id"].eqNullSafe(first["component_id"])]
-    return printed.join(first, staying, "left_semi").dropDuplicates(["print", "id"]).select("row.*")
+    printed = materialize(with_fingerprint(rows.select("id", "text"), "print", shingle=shingle).select("id", "print"))
+    first = materialize(component_ids(printed, distance).where(F.col("first").eqNullSafe(F.col("component_id")))
+                        .groupBy(F.col("component_id").alias("first_id")).agg(F.min("print").alias("first_print")))
+
+    def staying(table: DataFrame) -> list:
+        return [table["print"] == first["first_print"], table["id"].eqNullSafe(first["first_id"])]
+
+    known = printed.join(first, staying(printed), "left").groupBy("id").agg(
+        F.count("*").alias("rows"), F.count("first_print").alias("stay"))
+    marks = mark_slots(known.where("rows > 1 or stay = 0").select(slot_of(F.col("id")).alias("slot")))
+    marked = with_mark(rows, marks, slot_of(F.col("id")))
+    open_ = with_fingerprint(marked.where("marked"), "print", shingle=shingle).select("row", "id", "print")
+    settled = open_.join(first, staying(open_), "left_semi").dropDuplicates(["print", "id"])
+    return marked.where("not marked").select("row.*").unionByName(settled.select("row.*"))
