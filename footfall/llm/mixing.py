@@ -30,6 +30,7 @@ from footfall.llm.text import word_count
 from footfall.session import materialize
 
 SLICES = 1 << 16
+_BROADCAST_SOURCES = 100_000  # rows of about 100 bytes; up to here documents stay where they are
 
 
 def measure(docs: DataFrame, keep: Sequence[str] | None = None, id_column: str = "doc_id", text_column: str = "text",
@@ -88,6 +89,8 @@ def mix(measured: DataFrame, targets: DataFrame) -> DataFrame:
     counted. Both inputs come from ``measure`` and ``source_targets``.
     """
     cuts = materialize(_cuts(measured, targets)).withColumnRenamed("source", "of")
+    if cuts.count() <= _BROADCAST_SOURCES:  # else Spark joins by shuffling, with the same result
+        cuts = F.broadcast(cuts)
     placed = measured.join(cuts, measured["source"].eqNullSafe(cuts["of"]))
     result = ["row", "size", "source_size", "target"]
     base = F.col("size") * F.col("whole")
