@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = np.iinfo(np.int32).max  # rank of a pair that does not merge
-_CHUNK_CHARS = 1 << 20  # texts are handled in groups of about this size
-_CELLS = 1 << 22  # largest matrix of pieces
-_KNOWN_PIECES = 300_000  # distinct pieces remembered between batches
+_CHUNK_CHARS = 1 << 18  # texts are handled in groups of about this size
+_CELLS = 1 << 18  # largest matrix of pieces
+_KNOWN_PIECES = 200_000  # distinct pieces remembered between batches
 
 
 class PairRanks:
