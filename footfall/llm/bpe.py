@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.text import send_few_texts
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = np.iinfo(np.int32).max  # rank of a pair that does not merge
 _CHUNK_CHARS = 1 << 18  # texts are handled in groups of about this size
@@ -69,14 +71,23 @@ class PairRanks:
 
 
 class Vocabulary:
-    """Token ranks with the tables to encode and decode; the tables are built where they are first used."""
+    """Token ranks as flat tables to encode and decode, built once and sent to the workers as they are."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.pattern = ranks, pattern
+        self.pattern = pattern
+        found = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items() for i in range(1, len(token))
+                 if token[:i] in ranks and token[i:] in ranks]
+        self.pairs = PairRanks(*np.array(found, np.int64).reshape(-1, 3).T)
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.packed = b"".join(ranks), np.fromiter(map(len, ranks), np.int32, len(ranks)), np.fromiter(ranks.values(), np.int32, len(ranks))
         self._forget()
 
-    def __reduce__(self):
-        return Vocabulary, (self.ranks, self.pattern)
+    def __getstate__(self) -> dict:
+        return {name: getattr(self, name) for name in ("pattern", "pairs", "byte_ids", "packed")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._forget()
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
@@ -89,24 +100,15 @@ class Vocabulary:
         self.known: dict[str, int] = {}
         self.starts, self.lengths, self.tokens = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32))
 
-    @cached_property
-    def pairs(self) -> PairRanks:
-        found = [(self.ranks[token[:i]], self.ranks[token[i:]], rank)
-                 for token, rank in self.ranks.items() for i in range(1, len(token))
-                 if token[:i] in self.ranks and token[i:] in self.ranks]
-        return PairRanks(*np.array(found, np.int64).reshape(-1, 3).T)
-
-    @cached_property
-    def byte_ids(self) -> np.ndarray:
-        return np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-
     @cached_property
     def split(self) -> Callable[[str], list[str]]:
         return regex.compile(self.pattern).findall
 
     @cached_property
     def token_bytes(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ranks.items()}
+        tokens, lengths, ranks = self.packed
+        ends = np.cumsum(lengths).tolist()
+        return {rank: tokens[end - length : end] for end, length, rank in zip(ends, lengths.tolist(), ranks.tolist())}
 
     def _merge(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Merge the rows of a padded matrix; yields (row numbers, their final ids) as rows finish."""
@@ -203,6 +205,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 def codec(spark: SparkSession, vocabulary: Vocabulary) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Column functions (encode, decode): text to packed token ids, and packed token ids to bytes."""
+    send_few_texts(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("binary")

@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.text import send_few_texts
+
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, rounds: int = 50) -> np.ndarray:
     """Weights (last one the constant) by Newton's method."""
@@ -22,6 +24,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, rounds: in
 
 def scorer(docs: DataFrame, model) -> Column:
     """Column with the model's score of ``text``; the model goes to the executors once."""
+    send_few_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

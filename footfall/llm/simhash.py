@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.components import connected_components
 from footfall.llm.marks import mark_slots, slot_of, with_mark
+from footfall.llm.text import send_few_texts
 from footfall.session import materialize
 
 SEED = 42
@@ -49,6 +50,7 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 def with_fingerprint(docs: DataFrame, column: str, text_column: str = "text", shingle: int = 3) -> DataFrame:
     """Add the fingerprint of every text as a bigint column."""
+    send_few_texts(docs.sparkSession)
 
     @F.pandas_udf("bigint")
     def fingerprints(texts: pd.Series) -> pd.Series:
