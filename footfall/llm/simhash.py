@@ -121,6 +121,7 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
         F.count("*").alias("rows"), F.count("first_print").alias("stay"))
     marks = mark_slots(known.where("rows > 1 or stay = 0").select(slot_of(F.col("id")).alias("slot")))
     marked = with_mark(rows, marks, slot_of(F.col("id")))
-    open_ = with_fingerprint(marked.where("marked"), "print", shingle=shingle).select("row", "id", "print")
+    # Stored, or Spark would move the join below the marks and take the fingerprints of all texts again.
+    open_ = materialize(with_fingerprint(marked.where("marked"), "print", shingle=shingle).select("row", "id", "print"))
     settled = open_.join(first, staying(open_), "left_semi").dropDuplicates(["print", "id"])
     return marked.where("not marked").select("row.*").unionByName(settled.select("row.*"))
