@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans import audits, forecast, handoff, jobs, market, refresh, reports
+from footfall.plans import audits, forecast, handoff, jobs, localities, market, refresh, reports
 from footfall.streaming import line_stream, review_stream
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -46,6 +46,7 @@ QUERIES: dict[str, Query] = {
     **_public(forecast, ["forecast_frame_job", "forecast_backtest_job", "next_week_forecast_job"]),
     **_public(market, ["competitor_audience_overlap", "weather_effect_by_cuisine"]),
     **_public(handoff, ["file_handoff_job"]),
+    **_public(localities, ["all_locality_features_job"]),
     **_public(refresh, ["demand_refresh_job"]),
     **_public(review_stream, ["streaming_review_dedupe", "streaming_daily_counts", "streaming_weekly_counts_watermarked"]),
     **_public(line_stream, ["streaming_malformed_lines"]),

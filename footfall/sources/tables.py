@@ -1,9 +1,9 @@
-"""Locating the three raw inputs under a data folder.
+"""Locating the raw inputs under a data folder.
 
 Each input is one Parquet table named after it: ``business_lines`` (one row
 per line of the business export), ``review_feed`` (one row per delivered
-review record) and ``weather_lines`` (one row per line of the yearly weather
-files).
+review record), ``weather_lines`` (one row per line of the yearly weather
+files) and ``city_weather_lines`` (the same for other cities).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 BUSINESS_LINES = "business_lines"
 REVIEW_FEED = "review_feed"
 WEATHER_LINES = "weather_lines"
+CITY_WEATHER_LINES = "city_weather_lines"
 
 # Declared read schemas: a column of another type fails the read instead of
 # flowing through the jobs.
@@ -23,6 +24,7 @@ SCHEMAS = {
         "cool int, text string, date string, file_pos bigint"
     ),
     WEATHER_LINES: "file_name string, line_no int, line string",
+    CITY_WEATHER_LINES: "file_name string, city string, state string, line_no bigint, line string",
 }
 
 
@@ -52,3 +54,8 @@ def review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather files, one row per line."""
     return read_table(spark, data_dir, WEATHER_LINES)
+
+
+def city_weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather files of other cities, one row per line."""
+    return read_table(spark, data_dir, CITY_WEATHER_LINES)

@@ -142,8 +142,8 @@ def _wx_value(text, kind):
         return None
 
 
-def weather_rows(folder: str) -> pd.DataFrame:
-    lines = read(folder, "weather_lines").sort_values(["file_name", "line_no"])
+def weather_rows(folder: str, lines: pd.DataFrame | None = None) -> pd.DataFrame:
+    lines = (read(folder, "weather_lines") if lines is None else lines).sort_values(["file_name", "line_no"])
     rows = []
     for fname, grp in lines.groupby("file_name"):
         by_no = dict(zip(grp["line_no"], grp["line"]))
@@ -163,8 +163,8 @@ def weather_rows(folder: str) -> pd.DataFrame:
     return pd.DataFrame(rows)
 
 
-def daily_weather(folder: str) -> pd.DataFrame:
-    w = weather_rows(folder).rename(columns={
+def daily_weather(folder: str, lines: pd.DataFrame | None = None) -> pd.DataFrame:
+    w = weather_rows(folder, lines).rename(columns={
         "time": "weather_date", "temperature_2m_max": "temp_max", "temperature_2m_mean": "temp_avg",
         "temperature_2m_min": "temp_min", "precipitation_sum": "precipitation"})
     w = w[w["weather_date"].notna() & w["temp_avg"].notna() & w["precipitation"].notna()]
@@ -211,16 +211,32 @@ SEASONS = {12: "winter", 1: "winter", 2: "winter", 3: "spring", 4: "spring", 5:
 
 
 def features(folder: str) -> pd.DataFrame:
-    daily = daily_counts(folder)
-    t = trailing(daily)
     wx = {r.weather_date: r for r in daily_weather(folder).itertuples(index=False)}
-    rest = active_restaurants(folder)
+    return features_of(daily_counts(folder), active_restaurants(folder), lambda _, d: wx.get(d))
+
+
+def all_locality_features(folder: str) -> pd.DataFrame:
+    """Daily features of every city, with the weather of the restaurant's own city."""
+    first, daily = all_locality(folder)
+    lines = read(folder, "city_weather_lines")
+    wx = {(*place, r.weather_date): r for place, mine in lines.groupby(["city", "state"])
+          for r in daily_weather(folder, mine).itertuples(index=False)}
+    wx |= {("Philadelphia", "PA", r.weather_date): r for r in daily_weather(folder).itertuples(index=False)}
+    first = first[first["business_id"].isin(set(daily["business_id"]))]
+    place = {r.business_id: (r.city, r.state) for r in first.itertuples()}
+    counts = daily[["business_id", "date", "daily_review_count"]]
+    rows = features_of(counts, first.fillna({"categories": ""}), lambda b, d: wx.get((*place[b], d)))
+    return rows.merge(first[["business_id", "city", "state"]], on="business_id")
+
+
+def features_of(daily: pd.DataFrame, rest: pd.DataFrame, weather_of) -> pd.DataFrame:
+    t = trailing(daily)
     comp = competition(rest).set_index("business_id")
     rest = rest.set_index("business_id")
     rows = []
     for r in t.to_dict("records"):
         d: date = r["date"]
-        w = wx.get(d)
+        w = weather_of(r["business_id"], d)
         p = None if w is None else w.precipitation
         ta = None if w is None else w.temp_avg
         info = rest.loc[r["business_id"]]

@@ -7,6 +7,7 @@ repeated rows and repeated keys).
 import pytest
 
 from footfall.plans import jobs
+from footfall.plans.localities import all_locality_features_job
 from footfall.plans.study import Study
 from tests import brute
 from tests.compare import assert_same
@@ -104,6 +105,12 @@ def test_all_locality_daily_demand(spark, folder):
     assert_same(actual, expected, ["business_id", "date"])
 
 
+def test_all_locality_features(spark, folder):
+    actual = all_locality_features_job(spark, folder).toPandas()
+    assert len(actual.columns) == 53
+    assert_same(actual, brute.all_locality_features(folder), ["business_id", "date"], columns=list(actual.columns))
+
+
 def test_all_restaurant_neighbor_stats(spark, folder):
     first, _ = brute.all_locality(folder)
     expected = brute.competition(first).merge(first[["business_id", "city", "state"]], on="business_id")
