@@ -5,7 +5,7 @@ from footfall.catalog import QUERIES
 
 
 def test_catalogue_names_are_unique_functions():
-    assert len(QUERIES) == 69
+    assert len(QUERIES) == 77
     assert all(callable(fn) for fn in QUERIES.values())
 
 
