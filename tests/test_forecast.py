@@ -11,7 +11,7 @@ from tests import brute
 from tests.compare import assert_same
 
 
-def weeks_of(folder, restaurants, first_after, last):
+def weeks_of(folder, first_after, last):
     """Weekly rows counted from single days."""
     daily, out = brute.daily_counts(folder), []
     weather = {w.weather_date: w for w in brute.daily_weather(folder).itertuples()}
@@ -35,7 +35,7 @@ def weeks_of(folder, restaurants, first_after, last):
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_frame_equals_a_count_of_days(spark, data_root, name):
     folder = f"{data_root}/{name}"
-    expected = weeks_of(folder, None, lambda first: first + timedelta(7 - first.weekday()), date(2019, 12, 23))
+    expected = weeks_of(folder, lambda first: first + timedelta(7 - first.weekday()), date(2019, 12, 23))
     got = forecast.forecast_frame_job(spark, folder).toPandas()
     assert_same(got, expected, ["business_id", "week_start"])
     for _, rows in got.sort_values("week_start").groupby("business_id"):
@@ -67,7 +67,7 @@ def test_backtest_and_next_week(spark, data_root):
     coming = forecast.next_week_forecast_job(spark, folder).toPandas()
     last = scores[scores["test_year"] == 2019].set_index("model")["mae"]
     assert set(coming["model"]) == {last.idxmin()} and set(coming["week_start"]) == {date(2019, 12, 30)}
-    expected = weeks_of(folder, None, lambda first: date(2019, 12, 30), date(2019, 12, 30))
+    expected = weeks_of(folder, lambda first: date(2019, 12, 30), date(2019, 12, 30))
     assert_same(coming, expected, ["business_id"], columns=["business_id", "week_start", "reviews_prev_7_days"])
     assert coming["predicted"].notna().all()
 
