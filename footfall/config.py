@@ -41,9 +41,9 @@ class StudyConfig:
     boosted_row_sample: float = 0.8
     boosted_column_sample: float = 0.8
     seed: int = 42
-    # Partitions of the training rows. Row samples are drawn per partition, so
-    # a fixed number gives the same models on any cluster.
-    fit_partitions: int = 8
+    # Training rows in a partition. Only the data decides on their number, since
+    # the forest draws its samples per partition.
+    fit_partition_rows: int = 100_000
 
 
 DEFAULT = StudyConfig()

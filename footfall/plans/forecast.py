@@ -25,7 +25,7 @@ from footfall.config import StudyConfig
 from footfall.functions.calendar import is_holiday, iso_week, iso_year
 from footfall.functions.flags import CUISINE_COLUMNS
 from footfall.plans.features import restaurant_cuisine_flags
-from footfall.plans.modeling import estimators
+from footfall.plans.modeling import estimators, place_rows
 from footfall.plans.study import Study
 from footfall.session import materialize, store
 
@@ -37,6 +37,7 @@ MODELS = (LAST_WEEK, "linear", "forest", "boosted")
 PAST = tuple(f"reviews_prev_{n}_days" for n in LOOK_BACK)
 WEEK_COLUMNS = ("temp_avg", "precipitation", "wet_days", "holiday_days")
 FRAME_COLUMNS = ("business_id", "week_start", "year", "week", "review_count", *PAST, *WEEK_COLUMNS)
+ROW_KEY = ("business_id", "week_start")
 INPUTS = ("week", *PAST, *WEEK_COLUMNS, *CUISINE_COLUMNS)
 
 
@@ -89,8 +90,8 @@ def model_rows(study: Study, frame: DataFrame) -> DataFrame:
     flags = restaurant_cuisine_flags(study.active_restaurants).drop("categories")
     rows = frame.na.drop().join(flags, "business_id")
     vectors = VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform(rows)
-    return (vectors.select("business_id", "week_start", "year", PAST[0], F.col("review_count").cast("double").alias("label"), "features")
-            .repartition(study.cfg.fit_partitions, "business_id", "week_start").sortWithinPartitions("business_id", "week_start"))
+    known = vectors.select("business_id", "week_start", "year", PAST[0], F.col("review_count").cast("double").alias("label"), "features")
+    return place_rows(known, study.cfg, *ROW_KEY)
 
 
 def predict(model, rows: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def backtest(study: Study, rows: DataFrame) -> DataFrame:
         known = train.count()
         if not known or test.isEmpty():
             continue
-        fitted = {LAST_WEEK: None} | {name: model.fit(train) for name, model in estimators(study.cfg).items()}
+        fitted = {LAST_WEEK: None} | {name: model.fit(train) for name, model in estimators(study.cfg, *ROW_KEY).items()}
         predicted = reduce(DataFrame.unionByName, [
             predict(model, test).select(F.lit(name).alias("model"), "label", "prediction") for name, model in fitted.items()])
         parts.append(_scores(predicted).select(F.lit(year).alias("test_year"), "model", F.lit(known).cast("bigint").alias("train_rows"),
@@ -166,7 +167,7 @@ class Forecast:
         restaurants = study.active_restaurants.select("business_id", F.lit(week).alias("week_start"))
         calendar = F.broadcast(week_calendar(study.spark, study.daily_weather, week, week))
         coming = weekly_demand(study.daily_review_counts, restaurants).join(calendar, "week_start").select(*FRAME_COLUMNS)
-        model = None if name == LAST_WEEK else estimators(study.cfg)[name].fit(self.rows)
+        model = None if name == LAST_WEEK else estimators(study.cfg, *ROW_KEY)[name].fit(self.rows)
         if model is None:
             predicted = predict(None, coming)
         else:

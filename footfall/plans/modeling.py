@@ -9,13 +9,13 @@ Models are MLlib estimators trained on the cluster:
 - linear: ordinary least squares with an intercept and no penalty;
 - forest: 100 regression trees, depth 5, at least 50 rows per leaf, every
   input considered at each split, seed 42;
-- boosted: 100 rounds of depth-3 trees under squared error on 0.8 row and
-  0.8 input samples, seed 42. MLlib fits each round to the loss gradient,
-  which for squared error is twice the residual, so the step size is half the
-  configured learning rate to take the same step per round.
+- boosted: 100 rounds of depth-3 trees under squared error at rate 0.05, each
+  on 0.8 of the rows and inputs, seed 42 (see ``boosting``).
 
 The assembled training rows are checkpointed once and reused by all three
-fits; each model is fitted once per study and reused by every report.
+fits; each model is fitted once per study and reused by every report. They lie
+in as many partitions as their number asks for, placed by their key, so a
+cluster of any size fits the same models.
 """
 
 from __future__ import annotations
@@ -23,13 +23,14 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.config import StudyConfig
 from footfall.functions.encoding import one_hot
 from footfall.functions.flags import CUISINE_COLUMNS
+from footfall.plans.boosting import Boosting
 from footfall.session import materialize
 
 SEASON_LEVELS = ("fall", "spring", "summer", "winter")
@@ -48,6 +49,8 @@ WEEKLY_INPUTS = (
 
 MODEL_INPUTS = (*WEEKLY_INPUTS, *SEASON_DUMMIES)
 
+ROW_KEY = ("business_id", "year", "week")
+
 MODEL_ORDER = ("linear", "forest", "boosted")
 
 PREDICTION_COLUMNS = ("business_id", "year", "week", "actual", "predicted")
@@ -70,8 +73,14 @@ def model_input_rows(weekly: DataFrame, cfg: StudyConfig) -> DataFrame:
     )
 
 
-def estimators(cfg: StudyConfig) -> dict:
-    """The unfitted models by name, set up as the study says."""
+def place_rows(rows: DataFrame, cfg: StudyConfig, *key: str) -> DataFrame:
+    """The same rows in the same places, whatever the input's layout and the cluster's size."""
+    parts = rows.count() // cfg.fit_partition_rows + 1
+    return rows.repartition(parts, *key).sortWithinPartitions(*key)
+
+
+def estimators(cfg: StudyConfig, *key: str) -> dict:
+    """The unfitted models by name, set up as the study says; ``key`` names the columns that tell rows apart."""
     common = {"featuresCol": "features", "labelCol": "label", "predictionCol": "prediction"}
     return {
         "linear": LinearRegression(regParam=0.0, elasticNetParam=0.0, fitIntercept=True, solver="normal", **common),
@@ -84,16 +93,14 @@ def estimators(cfg: StudyConfig) -> dict:
             seed=cfg.seed,
             **common,
         ),
-        "boosted": GBTRegressor(
-            maxIter=cfg.boosted_rounds,
-            maxDepth=cfg.boosted_depth,
-            stepSize=cfg.boosted_rate / 2.0,
-            subsamplingRate=cfg.boosted_row_sample,
-            featureSubsetStrategy=str(cfg.boosted_column_sample),
-            lossType="squared",
-            maxBins=256,
+        "boosted": Boosting(
+            key=key,
+            rounds=cfg.boosted_rounds,
+            depth=cfg.boosted_depth,
+            rate=cfg.boosted_rate,
+            row_share=cfg.boosted_row_sample,
+            input_share=cfg.boosted_column_sample,
             seed=cfg.seed,
-            **common,
         ),
     }
 
@@ -128,8 +135,9 @@ class ModelRun:
         return out
 
     def importances(self, name: str) -> list[tuple[str, float]]:
-        values = self.models[name].featureImportances.toArray()
-        return [(feat, float(v)) for feat, v in zip(MODEL_INPUTS, values)]
+        shares = self.models[name].featureImportances  # inputs after the last one in use may be missing
+        known = dict(zip(shares.indices.tolist(), shares.values.tolist()))
+        return [(feat, known.get(i, 0.0)) for i, feat in enumerate(MODEL_INPUTS)]
 
 
 def fit_models(design: DataFrame, cfg: StudyConfig) -> ModelRun:
@@ -137,14 +145,12 @@ def fit_models(design: DataFrame, cfg: StudyConfig) -> ModelRun:
     assembler = VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features")
     rows = design.where(F.col("split").isin("train", "test"))
     assembled = assembler.transform(rows).select("business_id", "split", "label", "features", *WEEKLY_INPUTS)
-    # The same rows in the same places whatever the input's layout.
-    placed = assembled.repartition(cfg.fit_partitions, "business_id", "year", "week")
-    assembled = materialize(placed.sortWithinPartitions("business_id", "year", "week"))
+    assembled = materialize(place_rows(assembled, cfg, *ROW_KEY))
     train = assembled.where(F.col("split") == "train")
     test = assembled.where(F.col("split") == "test")
     counts = {r["split"]: r["n"] for r in assembled.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     run = ModelRun(design=assembled, test=test, train_rows=counts.get("train", 0), test_rows=counts.get("test", 0))
-    for name, est in estimators(cfg).items():
+    for name, est in estimators(cfg, *ROW_KEY).items():
         run.models[name] = est.fit(train)
     return run
 
