@@ -108,9 +108,15 @@ def test_passage_with_an_inserted_clause():
     assert not passages.repeated_stretches(" ".join(words[:40] + clause * 3 + words[40:]), " ".join(words))
 
 
+def one_signature(docs):
+    """Members that all have the same signature and the same window."""
+    bits = [F.lit(-1).cast("long").alias(name) for name in passages.BITS]
+    return docs.select("id", F.lit(1).cast("long").alias("signature"), F.lit(0).alias("least"), *bits)
+
+
 def test_passages_shared_only_with_later_documents(spark, monkeypatch):
     # Every stretch gets the same signature, so the first document is a false partner of all others.
-    monkeypatch.setattr(passages, "_members", lambda docs: docs.select("id", F.lit(1).cast("long").alias("signature")))
+    monkeypatch.setattr(passages, "_members", one_signature)
     texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abbcbc"]
     rows = [(i, text, "s") for i, text in enumerate(texts)]
     got = {r.id: r.class_id for r in passages.passage_groups(frame(spark, rows[1:])).collect()}
@@ -121,7 +127,7 @@ def test_passages_shared_only_with_later_documents(spark, monkeypatch):
 
 def test_passage_shared_only_with_a_matched_document(spark, monkeypatch):
     # Made-up versions of one passage: each is close to the next one, the first is not close to the last.
-    monkeypatch.setattr(passages, "_members", lambda docs: docs.select("id", F.lit(1).cast("long").alias("signature")))
+    monkeypatch.setattr(passages, "_members", one_signature)
     words = [f"w{i}" for i in range(60)]
     versions = [words, [*words[:20], "x", *words[21:]], [*words[:20], "x", *words[21:40], "y", *words[41:]]]
     texts = [" ".join(version) for version in versions]
