@@ -111,7 +111,7 @@ def test_passage_with_an_inserted_clause():
 def one_signature(docs):
     """Members that all have the same signature and the same window."""
     bits = [F.lit(-1).cast("long").alias(name) for name in passages.BITS]
-    return docs.select("id", F.lit(1).cast("long").alias("signature"), F.lit(0).alias("least"), *bits)
+    return docs.select("id", F.lit(1).cast("long").alias("signature"), F.lit(0).alias("at"), F.lit(0).alias("least"), *bits)
 
 
 def test_passages_shared_only_with_later_documents(spark, monkeypatch):
