@@ -1,9 +1,11 @@
 """Main text of web pages by a probabilistic model of the page tree.
 
-Every block element is content or not. How it looks (tag, words of its class,
-id and role, length, share of links) speaks for one or the other, and children
-tend to be what their parent is. The strength of both is learned from labelled
-pages. For a new page the sum-product algorithm passes messages from the leaves
+Every block element is content or not. Its names (tag, words of class, id and
+role) speak for one or the other, and children tend to be what their parent is.
+Where a page names no part as its main text, the shape of blocks speaks too:
+their sentences, links and share of the page. The strength of all this is
+learned from labelled pages, each also with the names of its main text taken
+away. For a new page the sum-product algorithm passes messages from the leaves
 to the root and back, which gives each block its exact probability of being
 content given the whole page.
 
@@ -40,6 +42,8 @@ ENDS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr":
         "dd": {"dt", "dd"}, "option": {"option"}}
 LISTS = frozenset("ul ol dl table".split())
 # Elements that say nothing themselves: they are what surrounds them is.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SENTENCE_END = re.compile(r"[.!?…。！？؟।]")
 PLAIN = frozenset("p div ul ol li dl dt dd table tbody thead tr td th h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption hr".split())
 
 
@@ -54,7 +58,7 @@ class PageTree(HTMLParser):
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
         self.parents, self.names, self.labels = [-1], [["root"]], [None]
-        self.sizes, self.linked = [0], [0]
+        self.sizes, self.linked, self.ends = [0], [0], [0]
         self.runs: list[tuple[int, str]] = []
         self._open: list[tuple[str, int]] = [("root", 0)]
         self._text: list[str] = []
@@ -64,9 +68,12 @@ class PageTree(HTMLParser):
         self.feed(html or "")
         self.close()
         self._end_run()
+        self.own = list(self.sizes)
         for block in range(len(self.parents) - 1, 0, -1):
-            self.sizes[self.parents[block]] += self.sizes[block]
-            self.linked[self.parents[block]] += self.linked[block]
+            for sums in (self.sizes, self.linked, self.ends):
+                sums[self.parents[block]] += sums[block]
+        # Blocks that directly hold a paragraph of some length.
+        self.around_prose = {parent for parent, own, ends in zip(self.parents, self.own, self.ends) if own > 80 and ends}
 
     def _end_run(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
@@ -103,12 +110,13 @@ class PageTree(HTMLParser):
             if self._open[at][0] in LISTS or tag not in ENDS:
                 break
         values = dict(attrs)
-        words = re.findall("[a-z]+", " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower())
+        words = re.findall("[a-z]{2,}", " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower())
         self.parents.append(self._open[-1][1])
         self.names.append([tag, *sorted(set(words))])
         self.labels.append(values.get("label"))
         self.sizes.append(0)
         self.linked.append(0)
+        self.ends.append(0)
         if tag not in VOID:
             self._open.append((tag, len(self.parents) - 1))
 
@@ -143,15 +151,34 @@ class PageTree(HTMLParser):
             block = self._open[-1][1]
             self.sizes[block] += len(data)
             self.linked[block] += len(data) if self._links else 0
+            self.ends[block] += 0 if self._links else len(SENTENCE_END.findall(data))
 
-    def signs(self, block: int) -> list[str]:
-        """What speaks for or against a block being content."""
+    def names_of(self, block: int) -> list[str]:
+        """What the names of a block say."""
         tag, *words = self.names[block]
-        signs = ["any", *words, *(["mostly links"] if self.linked[block] * 2 > self.sizes[block] else [])]
-        if tag not in PLAIN:
-            signs.append(f"<{tag}>")
-        elif not words and self.names[self.parents[block]][0] == "body":
-            signs.append("bare in body")
+        return words if tag in PLAIN else [*words, f"<{tag}>"]
+
+    def signs(self, block: int) -> list[str]:
+        """What speaks for or against a block being content on a page that names its main text."""
+        names = self.names_of(block) or (["bare in body"] if self.names[self.parents[block]][0] == "body" else [])
+        return ["any", *names, *(["mostly links"] if self.linked[block] * 2 > self.sizes[block] else [])]
+
+    def shape_signs(self, block: int, named: bool = True) -> list[str]:
+        """The same for other pages: the shape of the block, and what its names say if they are to be heard."""
+        return [f"by shape: {sign}" for sign in ("any", *self._shape(block), *(self.names_of(block) if named else []))]
+
+    def _shape(self, block: int) -> list[str]:
+        size, unlinked = self.sizes[block], self.sizes[block] - self.linked[block]
+        share = unlinked / max(1, self.sizes[0] - self.linked[0])
+        signs = ["mostly links"] if self.linked[block] * 2 > size else []
+        signs.append("most of the page" if share > 0.5 else "much of the page" if share > 0.2 else "little of the page")
+        if self.own[block]:
+            above = [self.parents[block]]
+            while len(above) < 4 and above[-1] > 0:  # as far as from a table cell to what surrounds the table
+                above.append(self.parents[above[-1]])
+            signs.append("apart from prose" if self.around_prose.isdisjoint(above) else "beside prose")
+            if self.names[block][0] not in HEADINGS:
+                signs.append("no sentence" if not self.ends[block] else "long sentences" if unlinked > 80 else "short sentences")
         return signs
 
 
@@ -168,7 +195,11 @@ class PageModel:
             for block in range(1, len(tree.parents)):
                 label = tree.labels[block]
                 states.append(states[tree.parents[block]] if label is None else int(label == "main"))
-            examples.append((tree.parents, [tree.signs(block) for block in range(len(tree.parents))], states))
+            blocks = range(len(tree.parents))
+            examples.append((tree.parents, [tree.signs(block) for block in blocks], states))
+            if any(states[block] for block in tree.around_prose if block > 0):  # others have no shape to learn from
+                examples.append((tree.parents, [tree.shape_signs(block, named=False) for block in blocks], states))
+                examples.append((tree.parents, [tree.shape_signs(block, named=not states[block]) for block in blocks], states))
         speed: dict[str, float] = {}
         for _ in range(rounds):
             slope = {sign: -penalty * weight for sign, weight in self.weights.items()}
@@ -217,7 +248,12 @@ class PageModel:
 
     def content_odds(self, tree: PageTree) -> list[float]:
         """Log-odds of each block being content, given the whole page."""
-        return self._propagate(tree.parents, [tree.signs(block) for block in range(len(tree.parents))])[0]
+        signs = tree.signs if self._names_main_text(tree) else tree.shape_signs
+        return self._propagate(tree.parents, [signs(block) for block in range(len(tree.parents))])[0]
+
+    def _names_main_text(self, tree: PageTree) -> bool:
+        """Whether the names of some block with others inside speak for content."""
+        return any(sum(self.weights.get(name, 0.0) for name in tree.names_of(block)) > 1 for block in set(tree.parents[2:]) - {0})
 
     def main_text(self, html: str | None) -> str:
         """The page's main text, one line per block."""

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 from footfall.llm import bpe, chat, exact_dedup, mixing, passages, simhash
@@ -162,3 +163,86 @@ def test_page_with_open_head_and_formula():
     article = "<article><h1>A</h1><p>Here <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
     for between in ("<body>", "", "</head><body>"):
         assert model.main_text(head + between + article) == "A\nHere x=2 holds."
+
+
+ARTICLE = [  # made up for the tests
+    "The mill by the river", "The old mill has stood by the river for three hundred years, and its wheel still turns every Sunday.",
+    "A family of bakers runs it now, and they grind rye for the whole valley between October and the first days of May.",
+    "Visitors are welcome.", "Children may feed the ducks, as long as an adult stays close to the water and the gate is shut."]
+MENU = "<a href='/a'>Home</a><a href='/b'>Places</a><a href='/c'>Maps</a>"
+LAYOUTS = {  # none is among the labelled pages; @ stands for the article, | for a place inside it
+    "numbered classes": f"<div class='c7'>{MENU}</div><div class='c1'>@</div><div class='c3'>All rights reserved</div>",
+    "blog": f"<div class='masthead'>{MENU}</div><div class='entry'>@</div><div class='secondary'><h3>Archive</h3><ul><li><a href='/1'>May</a></ul></div>",
+    "nested": f"<div class='x1'><div>{MENU}</div><div class='x3'><div class='x4'>@</div><div><a href='/r'>Older</a></div></div></div><div>Mill club</div>",
+    "table": f"<table><tr><td class='q'>{MENU}</td><td class='r'>@</td></tr></table>",
+    "advert inside": f"<div class='k1'>{MENU}</div><div class='k2'>@</div>|<div class='promo'>Buy now</div>",
+    "newsletter inside": f"<div class='m'>{MENU}</div><div class='n'>@</div>|<div class='newsletter-box'><p>Get our letter every week.</p></div>",
+    "numbered ids": "<div id='b1'><a href='/'>Start</a></div><div id='b2'>@</div><div id='b3'><p>Mill club, River Road</p></div>",
+    "sections": f"<section class='s-1'>{MENU}</section><section class='s-2'>@</section><section class='s-3'><a href='/i'>Imprint</a></section>",
+    "list of links": f"<div class='e1'>{MENU}</div><div class='e2'>@</div><div class='e3'><ul><li><a href='/1'>A bridge</a><li><a href='/2'>A tower</a></ul></div>",
+    "style classes": f"<div class='flex px-4'>{MENU}</div><div class='mx-auto'><div class='prose'>@</div></div><div class='text-xs mt-8'>2020 Mill club</div>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_page_text_of_unfamiliar_layouts(layout):
+    page, _, inside = LAYOUTS[layout].partition("|")
+    title, *rest = ARTICLE
+    article = f"<h1>{title}</h1><p>{rest[0]}</p><p>{rest[1]}</p>{inside}<p>{rest[2]}</p><p>{rest[3]}</p>"
+    assert PageModel.from_labelled_pages().main_text(f"<body>{page.replace('@', article)}</body>") == "\n".join(ARTICLE)
+
+
+def test_recall_of_changed_passages(spark):
+    # Made-up words: every passage of 60 to 100 words stands in two documents, changed in one or two places.
+    rng = np.random.default_rng(7)
+
+    def words(n):
+        return [f"w{i}" for i in rng.integers(0, 10**9, n)]
+
+    rows = []
+    for pair in range(150):
+        passage = words(60 + pair % 41)
+        changed = list(passage)
+        for place in rng.choice(len(passage), 1 + (len(passage) >= 95), replace=False):
+            changed[place] = "other"
+        rows += [(2 * pair, " ".join(words(80) + passage + words(50)), "s"), (2 * pair + 1, " ".join(words(30) + changed + words(120)), "s")]
+    found = {r.id: (r.class_id, r.links) for r in passages.passage_groups(frame(spark, rows)).collect()}
+    assert all(key // 2 == root // 2 for key, (root, _) in found.items())
+    assert len(found) >= 0.95 * len(rows)
+    again = {r.id: (r.class_id, r.links) for r in passages.passage_groups(frame(spark, rows + rows[:40])).collect()}
+    assert again == found  # rows delivered twice change nothing
+
+
+def test_passage_over_several_blocks(spark):
+    words = [f"w{i}" for i in range(1500)]  # made up
+    rows = [(1, " ".join(["a"] * 60 + words), "s"), (2, " ".join(words + ["b"] * 90), "s")]
+    got = {r.id: [tuple(x) for x in r.repeats] for r in passages.passage_groups(frame(spark, rows)).collect()}
+    assert got == {1: [], 2: [(0, 1499, 1)]}
+
+
+def test_fingerprint_equals_a_plain_bit_count():
+    def plain(text):
+        words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
+        runs = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(run.encode(), seed=42) for run in runs]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    rng = np.random.default_rng(3)
+    for n in range(60):  # made-up words, some repeated, with odd white space
+        text = "".join(rng.choice(["Ab", "é", "x", "漢", "\x85", "a b", " ", "\n", "\t\x0b", "\xa0", "ÀB"], n))
+        assert int(simhash.fingerprint(text)) % 2**64 == plain(text)
+
+
+def test_close_pairs_against_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    prints = [int(x) for x in rng.integers(-2**63, 2**63 - 1, 40)]
+    for _ in range(160):  # near ones, 1 to 4 bits away from an earlier one
+        value = prints[rng.integers(0, len(prints))] % 2**64
+        for bit in rng.choice(64, rng.integers(1, 5), replace=False):
+            value ^= 1 << int(bit)
+        prints.append(value - 2**64 if value >= 2**63 else value)
+    root = list(range(len(prints)))
+    for _ in root:  # the smallest number spreads along links
+        root = [min(root[j] for j, q in enumerate(prints) if ((p ^ q) % 2**64).bit_count() <= 3) for p in prints]
+    got = simhash.component_ids(spark.createDataFrame(list(enumerate(prints)), "id bigint, print bigint")).collect()
+    assert {r.print: r.component_id for r in got} == dict(zip(prints, root))
