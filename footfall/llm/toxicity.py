@@ -13,7 +13,8 @@ documents that the language models have not seen.
 
 Letters are reduced to 32 symbols (accents dropped, everything that is neither
 letter nor digit one separator), so every run of five is a number below 2**25
-and the tables have a fixed size. Labelled documents for fitting are a sample
+and the tables have a fixed size. Letters of other scripts than the Latin one
+take two symbols each, which keeps 124 neighbouring letters apart. Labelled documents for fitting are a sample
 of bounded size; the shared counts cover every document.
 
 Defined results: null and empty texts have no evidence and get the score of a
@@ -42,25 +43,37 @@ PASSAGES = (6, 12, 24, 96)  # letters
 STEP = 0.1  # resolution of stored log-likelihood ratios
 MOST_LABELLED = 20_000
 _KEYS = 1 << (ORDER * BITS)
+_OTHER_SCRIPTS = 0x370  # where the Latin letters and marks end
+_CHARACTERS = 1 << 18  # no letter has a higher code point
 
 
 @cache
-def _symbol_table() -> np.ndarray:
-    """Symbol of every character of the basic plane: a-z 1 to 26, digits 27, other letters 28 to 31, the rest 0."""
-    table = np.zeros(1 << 16, np.uint8)
-    for code in range(1 << 16):
+def _symbol_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of every character: a-z 1 to 26, digits 27, other letters 28 to 31, the rest 0; and second ones."""
+    first, second = np.zeros(_CHARACTERS, np.uint8), np.zeros(_CHARACTERS, np.uint8)
+    for code in range(_CHARACTERS):
         letter = chr(code)
         if letter.isalnum():
             base = unicodedata.normalize("NFKD", letter.lower())[0]
-            plain = "a" <= base <= "z"
-            table[code] = ord(base) - 96 if plain else 27 if letter.isdigit() else 28 + code % 4
-    return table
+            if "a" <= base <= "z":
+                first[code] = ord(base) - 96
+            elif letter.isdigit():
+                first[code] = 27
+            elif code < _OTHER_SCRIPTS:
+                first[code] = 28 + code % 4
+            else:
+                first[code], second[code] = 28 + ord(base) // 31 % 4, 1 + ord(base) % 31
+    return first, second
 
 
 def letter_runs(text: str | None) -> np.ndarray:
     """The text's runs of five symbols as numbers, one for each symbol, with a separator at both ends."""
-    codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
-    symbols = np.concatenate([[0] * ORDER, _symbol_table()[np.minimum(codes, 0xFFFF)], [0]]).astype(np.int32)
+    codes = np.minimum(np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32), _CHARACTERS - 1)
+    first, second = (table[codes] for table in _symbol_tables())
+    if second.any():
+        both = np.stack([first, second], axis=1).ravel()
+        first = both[np.stack([np.ones(len(first), bool), second > 0], axis=1).ravel()]
+    symbols = np.concatenate([[0] * ORDER, first, [0]]).astype(np.int32)
     again = (symbols[1:] == 0) & (symbols[:-1] == 0)
     again[: ORDER - 1] = False
     symbols = symbols[np.concatenate([[True], ~again])]

@@ -42,6 +42,18 @@ def test_toxicity_of_unseen_texts(spark):
     assert toxicity.fit_toxicity(docs, labels.where("toxic = 0")).scores(texts[:2]).tolist() == [0, 0]
 
 
+def test_toxicity_in_another_script(spark):
+    # Made-up Russian-looking sentences; the two words that differ have the same length.
+    words = str.maketrans("adehilnorstuvwyg", "адехилнорстувшыг")
+
+    def russian(i):
+        return sentence(i).translate(words).replace("трее", "дверь")
+
+    docs, labels, texts = labelled(spark, russian, lambda i: russian(i).replace("дверь", "жмурк"), "toxic")
+    scores = toxicity.fit_toxicity(docs, labels).scores(texts)
+    assert scores[300:400:4].min() > 0.3 > scores[301:400:4].max()
+
+
 def test_quality_of_unseen_texts(spark):
     docs, labels, texts = labelled(spark, sentence, lambda i: sentence(i).upper().replace(" ", "!! "), "quality")
     scores = quality.fit_quality(docs, labels).scores(texts)
