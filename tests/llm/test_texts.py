@@ -246,3 +246,29 @@ def test_close_pairs_against_all_pairs(spark):
         root = [min(root[j] for j, q in enumerate(prints) if ((p ^ q) % 2**64).bit_count() <= 3) for p in prints]
     got = simhash.component_ids(spark.createDataFrame(list(enumerate(prints)), "id bigint, print bigint")).collect()
     assert {r.print: r.component_id for r in got} == dict(zip(prints, root))
+
+
+ODD_TEXTS = [None, "", " ", "a b", "ab", "a b", "<|im_end|>", "<\\|x", "a\tb\n", "é🙂", "x" * 3000, "end<", "|>"]  # made up
+
+
+def test_transcript_digests_equal_hashlib(spark):
+    roles = ["user", "assistant", None, "us\ner"]
+    rows = [(c, t, roles[(c + t) % 4], ODD_TEXTS[(3 * c + t) % len(ODD_TEXTS)]) for c in range(12) for t in range(1 + c % 5)]
+    wanted = {}
+    for c in range(12):
+        turns = [(role or "", text or "") for conv, _, role, text in rows if conv == c]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        wanted[c] = (len(turns), hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest(), len(loss),
+                     hashlib.sha256(loss.encode()).hexdigest())
+    got = chat.transcript_digests(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in got} == wanted
+
+
+def test_exact_copies_equal_plain_grouping(spark):
+    rows = [(i, ODD_TEXTS[i * i % len(ODD_TEXTS)], "s") for i in range(40)]
+    groups = {}
+    for i, text, _ in rows:
+        groups.setdefault(hashlib.sha256(re.sub(r"[\x20\x09-\x0D]", "", text or "").encode()).hexdigest(), []).append((-len(text or ""), i))
+    wanted = {i: (min(group)[1], len(group), min(group)[1] == i, digest) for digest, group in groups.items() for _, i in group}
+    got = exact_dedup.copy_groups(frame(spark, rows), digest_all=True).collect()
+    assert {r.id: (r.keep_id, r.group_size, r.kept, r.digest) for r in got} == wanted
