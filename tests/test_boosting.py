@@ -63,3 +63,23 @@ def test_few_or_equal_rows(rows):
     one = rows.limit(1)
     label = one.first().label
     assert list(predicted(Boosting(key=("id",), rounds=2).fit(one), one).values()) == pytest.approx([label])
+
+
+def test_a_level_takes_one_pass_over_the_rows(spark, rows):
+    def jobs(rounds):
+        group = f"boosting {rounds}"
+        spark.sparkContext.setJobGroup(group, group)
+        Boosting(key=("id",), rounds=rounds).fit(rows)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs(5) - jobs(1) <= 4 * 3
+
+
+def test_an_input_of_many_values_is_cut_into_even_ranges(spark):
+    # Made-up rows: one input with a value of its own in every row, most of them small.
+    x = np.random.default_rng(3).exponential(1.0, 5000)
+    frame = spark.createDataFrame([([float(value), 1.0],) for value in x], "x array<double>").repartition(3)
+    ranges = boosting_module.Ranges.of(frame)
+    assert [ranges.size(0), ranges.size(1)] == [boosting_module.BINS, 1]
+    assert np.bincount(np.searchsorted(ranges.cuts[0], x)).max() < 3 * len(x) / boosting_module.BINS
