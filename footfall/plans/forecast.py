@@ -38,6 +38,8 @@ PAST = tuple(f"reviews_prev_{n}_days" for n in LOOK_BACK)
 WEEK_COLUMNS = ("temp_avg", "precipitation", "wet_days", "holiday_days")
 FRAME_COLUMNS = ("business_id", "week_start", "year", "week", "review_count", *PAST, *WEEK_COLUMNS)
 ROW_KEY = ("business_id", "week_start")
+SCORES = ("test_year int, model string, train_rows bigint, test_rows bigint, mae double, rmse double, r2 double, "
+          "beats_last_week boolean")
 INPUTS = ("week", *PAST, *WEEK_COLUMNS, *CUISINE_COLUMNS)
 
 
@@ -108,25 +110,19 @@ def _scores(predicted: DataFrame) -> DataFrame:
         F.when(F.min("label") < F.max("label"), 1 - F.sum(error * error) / spread).alias("r2"))
 
 
-def backtest(study: Study, rows: DataFrame) -> DataFrame:
-    """Each model fitted on the years before a test year and scored on it, for the last years of the study."""
-    parts = []
-    for year in range(study.cfg.test_year - BACKTEST_YEARS + 1, study.cfg.test_year + 1):
-        train, test = rows.where(F.col("year") < year), rows.where(F.col("year") == year)
-        known = train.count()
-        if not known or test.isEmpty():
-            continue
-        fitted = {LAST_WEEK: None} | {name: model.fit(train) for name, model in estimators(study.cfg, *ROW_KEY).items()}
-        predicted = reduce(DataFrame.unionByName, [
-            predict(model, test).select(F.lit(name).alias("model"), "label", "prediction") for name, model in fitted.items()])
-        parts.append(_scores(predicted).select(F.lit(year).alias("test_year"), "model", F.lit(known).cast("bigint").alias("train_rows"),
-                                               "test_rows", "mae", "rmse", "r2"))
-    if not parts:
-        return study.spark.createDataFrame([], "test_year int, model string, train_rows bigint, test_rows bigint, mae double, "
-                                               "rmse double, r2 double, beats_last_week boolean")
-    scores = store(reduce(DataFrame.unionByName, parts))
+def backtest(study: Study, rows: DataFrame, year: int) -> DataFrame:
+    """Each model fitted on the years before a test year and scored on it; no rows if either side has none."""
+    train, test = rows.where(F.col("year") < year), rows.where(F.col("year") == year)
+    known = train.count()
+    if not known or test.isEmpty():
+        return study.spark.createDataFrame([], SCORES)
+    fitted = {LAST_WEEK: None} | {name: model.fit(train) for name, model in estimators(study.cfg, *ROW_KEY).items()}
+    predicted = reduce(DataFrame.unionByName, [
+        predict(model, test).select(F.lit(name).alias("model"), "label", "prediction") for name, model in fitted.items()])
     baseline = F.max(F.when(F.col("model") == LAST_WEEK, F.col("mae"))).over(Window.partitionBy("test_year"))
-    return scores.withColumn("beats_last_week", F.col("mae") < baseline)
+    scores = _scores(predicted).select(F.lit(year).alias("test_year"), "model", F.lit(known).cast("bigint").alias("train_rows"),
+                                       "test_rows", "mae", "rmse", "r2")
+    return store(scores.withColumn("beats_last_week", F.col("mae") < baseline))
 
 
 def best_model(scores: DataFrame, year: int) -> str:
@@ -141,7 +137,7 @@ class Forecast:
     def __init__(self, study: Study):
         self.study = study
         self.frame = store(forecast_frame(study))
-        self._rows = self._scores = None
+        self._rows, self._scores = None, {}
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> Forecast:
@@ -155,15 +151,21 @@ class Forecast:
         self._rows = self._rows or materialize(model_rows(self.study, self.frame))
         return self._rows
 
+    def scores_of(self, year: int) -> DataFrame:
+        if year not in self._scores:
+            self._scores[year] = backtest(self.study, self.rows, year)
+        return self._scores[year]
+
     @property
     def scores(self) -> DataFrame:
-        self._scores = self._scores or backtest(self.study, self.rows)
-        return self._scores
+        """The scores of the study's last years."""
+        last = self.study.cfg.test_year
+        return reduce(DataFrame.unionByName, map(self.scores_of, range(last - BACKTEST_YEARS + 1, last + 1)))
 
     def next_week(self) -> DataFrame:
         """Expected reviews of every active restaurant in the week after the frame's last one."""
         study, week = self.study, whole_weeks(self.study.cfg)[1] + timedelta(7)
-        name = best_model(self.scores, study.cfg.test_year)
+        name = best_model(self.scores_of(study.cfg.test_year), study.cfg.test_year)
         restaurants = study.active_restaurants.select("business_id", F.lit(week).alias("week_start"))
         calendar = F.broadcast(week_calendar(study.spark, study.daily_weather, week, week))
         coming = weekly_demand(study.daily_review_counts, restaurants).join(calendar, "week_start").select(*FRAME_COLUMNS)

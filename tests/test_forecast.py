@@ -44,6 +44,11 @@ def test_frame_equals_a_count_of_days(spark, data_root, name):
 
 def test_backtest_and_next_week(spark, data_root):
     folder = f"{data_root}/sf0.01"
+    tested, backtest = [], forecast.backtest
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forecast, "backtest", lambda study, rows, year: tested.append(year) or backtest(study, rows, year))
+        forecast.next_week_forecast_job(spark, folder)
+    assert set(tested) <= {2019}  # the scores of the last year choose the model
     scores = forecast.forecast_backtest_job(spark, folder).toPandas()
     frame = forecast.forecast_frame_job(spark, folder).toPandas().dropna()
     flags = brute.active_restaurants(folder).set_index("business_id")["categories"]
