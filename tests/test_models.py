@@ -77,6 +77,8 @@ def test_planted_signal_is_recovered(spark):
                      **{c: (float(v) if isinstance(v, float) else int(v)) for c, v in feats.items()}})
     design = spark.createDataFrame(rows)
     run = fit_models(design, StudyConfig())
+    assert run.predictions("linear").count() == run.test_rows
+    assert set(run.models) == {"linear"}  # what a report does not ask for is not fitted
     scored = run.all_scored().withColumn("actual", F.col("actual").cast("double"))
     r2 = {r.model: r.r2 for r in regression_metrics(scored).collect()}
     assert r2["linear"] > 0.95 and r2["forest"] > 0.8 and r2["boosted"] > 0.8
