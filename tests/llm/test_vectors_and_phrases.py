@@ -134,3 +134,10 @@ def test_collocations_equal_plain_counts(spark):
         got = phrases.collocations(docs.repartition(13), min_count=min_count, most=most)
         assert sorted(map(tuple, got.collect())) == plain_collocations(rows, min_count, most)
     assert phrases.collocations(docs.limit(0)).count() == 0
+
+
+def test_only_phrases_frequent_over_all_shards_are_marked(spark):
+    # One partition holds all rows of the second text, whose words are frequent there but not in all.
+    often, seldom = (spark.createDataFrame([("en", text)] * n, "lang string, text string") for text, n in (("c d", 40), ("a b", 9)))
+    marks = phrases._mine(often.repartition(10).union(seldom.coalesce(1)), 30, phrases._short_runs)
+    assert np.unpackbits(marks).sum() == 3  # c, d and both together
