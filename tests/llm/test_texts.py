@@ -100,6 +100,13 @@ def test_shared_passages(spark):
     assert passages.passage_groups(frame(spark, [])).count() == 0
 
 
+def test_minima_are_marked_all_over_the_bitmap():
+    # Made-up words. Marks that crowd in one part let minima pass by chance.
+    _, minima = passages.window_minima([" ".join(f"w{i}" for i in range(20_000))])
+    parts, _ = np.histogram(passages._slots(minima.view(np.uint64)), 8, (0, 1 << passages.SLOT_BITS))
+    assert parts.min() > len(minima) / 16
+
+
 def test_passage_with_an_inserted_clause():
     # Made-up words; no stretch of the shortest length is alike on its own.
     words, clause = [f"w{i}" for i in range(80)], [f"new{i}" for i in range(8)]
