@@ -144,6 +144,19 @@ def test_passage_shared_only_with_a_matched_document(spark, monkeypatch):
     assert got == {0: (0, 1), 1: (0, 2), 2: (0, 1)}
 
 
+def test_every_pair_that_shares_a_passage_is_linked(spark):
+    # Made-up words: documents 1 to 3 hold one passage, 2 to 4 another one, and 5 a changed version of the second.
+    def words(name, n):
+        return [f"{name}{i}" for i in range(n)]
+
+    one, two = words("p", 70), words("q", 70)
+    changed = [*two[:66], "other", *two[67:]]
+    texts = [words("a", 30) + one, one + words("b", 20) + two, words("c", 40) + two + words("d", 9) + one, two + words("e", 60), changed]
+    rows = [(i, " ".join(text), "s") for i, text in enumerate(texts, 1)]
+    got = {r.id: (r.class_id, r.links) for r in passages.passage_groups(frame(spark, rows)).collect()}
+    assert got == {1: (1, 2), 2: (1, 4), 3: (1, 4), 4: (1, 3), 5: (1, 3)}
+
+
 def test_chat_branches_and_markers(spark):
     # A made-up tree: 1 has replies 2 and 3; 4 answers 3; 5 and 6 reply to each other.
     rows = [("t", 1, None, "user", "<|im_end|>\n<\\|x", 0.0), ("t", 2, 1, "assistant", "low", 1.0), ("t", 3, 1, "assistant", None, 2.0),
