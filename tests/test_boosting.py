@@ -76,6 +76,16 @@ def test_a_level_takes_one_pass_over_the_rows(spark, rows):
     assert 0 < jobs(5) - jobs(1) <= 4 * 3
 
 
+def test_further_rounds_plan_no_queries(rows, monkeypatch):
+    planned, frame = [], type(rows)
+    plain = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda *args, **more: planned.append(args) or plain(*args, **more))
+    Boosting(key=("id",), rounds=1).fit(rows)
+    first = len(planned)
+    Boosting(key=("id",), rounds=6).fit(rows)
+    assert len(planned) == 2 * first
+
+
 def test_an_input_of_many_values_is_cut_into_even_ranges(spark):
     # Made-up rows: one input with a value of its own in every row, most of them small.
     x = np.random.default_rng(3).exponential(1.0, 5000)
