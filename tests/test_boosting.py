@@ -93,3 +93,13 @@ def test_an_input_of_many_values_is_cut_into_even_ranges(spark):
     ranges = boosting_module.Ranges.of(frame)
     assert [ranges.size(0), ranges.size(1)] == [boosting_module.BINS, 1]
     assert np.bincount(np.searchsorted(ranges.cuts[0], x)).max() < 3 * len(x) / boosting_module.BINS
+
+
+def test_only_the_smaller_of_two_nodes_is_counted():
+    ranges = boosting_module.Ranges([np.array([0.5, 1.5, 2.5])], [[0]])
+    tree = boosting_module.Tree()
+    sums, counts = [np.array([[1.0, 2.0, 90.0, 80.0]])], [np.array([[5.0, 4.0, 2.0, 1.0]])]
+    assert tree.counted().tolist() == [0]
+    tree.grow(ranges, [0], tree.completed(sums, []), tree.completed(counts, []))
+    assert tree.counted().tolist() == [-1, 0]  # the right node has 3 rows, the left one 9
+    assert tree.completed([np.array([[0.0, 0.0, 90.0, 80.0]])], sums)[0].tolist() == [[1, 2, 0, 0], [0, 0, 90, 80]]
