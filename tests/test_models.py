@@ -84,3 +84,8 @@ def test_planted_signal_is_recovered(spark):
     assert r2["linear"] > 0.95 and r2["forest"] > 0.8 and r2["boosted"] > 0.8
     imp = dict(run.importances("boosted"))
     assert max(imp, key=imp.get) == "prev_week_review_count"
+
+
+def test_stored_rows_hold_each_input_once(spark, folder):
+    columns = Study.of(spark, folder).model_run.design.columns
+    assert sorted(columns) == ["business_id", "features", "has_precipitation", "label", "month", "split", "week", "year"]
